@@ -13,9 +13,14 @@ def work_root(spark: SparkSession) -> str:
     Intermediate tables and job outputs without an explicit path go below it, so they
     survive the loss of an executor and are visible to every node.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # Unset: use a folder below the warehouse, which lives on the cluster's shared
+        # file system, and register it so later checkpoints go to the same place.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(warehouse.rstrip("/") + "/_kassenbuch_checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
