@@ -3,13 +3,12 @@ spelling clusters over the landed ledger and landed rows."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassenbuch.functions import match_key
 from kassenbuch.operators.landed import landed_ledger_detail, ledger_view
+from kassenbuch.operators import xirr
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.sources.landed import landed_records
 from kassenbuch.sources.tables import read_table
@@ -86,55 +85,6 @@ def ledger_sample_audit(
     )
 
 
-# --- internal rate of return ------------------------------------------------------------
-
-_LOW, _HIGH = -0.99, 10.0
-
-
-def _npv(rates: np.ndarray, years: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return (amounts[None, :] * np.power(1.0 + rates[:, None], -years[None, :])).sum(axis=1)
-
-
-def _solve_rate(years: np.ndarray, amounts: np.ndarray) -> float | None:
-    """The root of the net present value in (-0.99, 10) closest to 0, or None."""
-    if not (amounts < 0).any() or not (amounts > 0).any():
-        return None
-    # Dense grid in log(1 + r), then bisection inside every sign change.
-    grid = np.expm1(np.linspace(np.log1p(_LOW), np.log1p(_HIGH), 4001))[1:-1]
-    values = _npv(grid, years, amounts)
-    roots = list(grid[values == 0.0])
-    change = np.nonzero(np.sign(values[:-1]) * np.sign(values[1:]) < 0)[0]
-    for i in change:
-        lo, hi = grid[i], grid[i + 1]
-        flo = values[i]
-        for _ in range(100):
-            mid = 0.5 * (lo + hi)
-            fm = _npv(np.array([mid]), years, amounts)[0]
-            if fm == 0.0 or hi - lo < 1e-13:
-                lo = hi = mid
-                break
-            if np.sign(fm) == np.sign(flo):
-                lo, flo = mid, fm
-            else:
-                hi = mid
-        roots.append(0.5 * (lo + hi))
-    if not roots:
-        return None
-    return float(min(roots, key=abs))
-
-
-def _xirr_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    years = pdf["days"].to_numpy(dtype=float) / 365.0
-    amounts = pdf["amount"].astype(float).to_numpy()
-    return pd.DataFrame(
-        {
-            "project": [pdf["project"].iloc[0]],
-            "rate": [_solve_rate(years, amounts)],
-            "flows": [int(pdf["rows"].sum())],
-        }
-    )
-
-
 def project_xirr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project, the annualised internal rate of return of its dated cash flows.
 
@@ -152,7 +102,7 @@ def project_xirr(spark: SparkSession, tables_dir: str) -> DataFrame:
         "days", F.datediff("booking_date", F.min("booking_date").over(first))
     ).select("project", "days", "amount", "rows")
     return flows.groupBy("project").applyInPandas(
-        _xirr_group, "project string, rate double, flows bigint"
+        xirr.solve_group, "project string, rate double, flows bigint"
     )
 
 
