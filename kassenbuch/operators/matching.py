@@ -26,7 +26,10 @@ from kassenbuch.functions.keys import match_key
 MAX_INLINE_RULES = 2000
 GRAM = 4
 
-EMPTY_CANDIDATES = F.array().cast("array<string>")
+
+
+def empty_candidates() -> Column:
+    return F.array().cast("array<string>")
 
 
 def rule_keys(rules: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def candidates_col(rules: AliasRules, cp_key: Column, memo_key: Column) -> Colum
         hit = reduce(or_, [cp_key.contains(k) | memo_key.contains(k) for k in keys])
         items.append(F.when(hit, F.lit(project)))
     if not items:
-        return EMPTY_CANDIDATES
+        return empty_candidates()
     return F.array_compact(F.array(*items))
 
 
@@ -121,9 +124,12 @@ def _grams(text: Column) -> Column:
     """All distinct substrings of ``text`` of length 1..GRAM."""
     n = F.length(text)
     starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    per_len = [
-        F.transform(starts, lambda i, L=L: F.substring(text, i, L)) for L in range(1, GRAM + 1)
-    ]
+
+    def of_length(length: int):
+        # A one-argument lambda: PySpark passes the element index as a second argument.
+        return lambda i: F.substring(text, i, F.lit(length))
+
+    per_len = [F.transform(starts, of_length(L)) for L in range(1, GRAM + 1)]
     return F.array_distinct(
         F.filter(F.flatten(F.array(*per_len)), lambda g: F.length(g) > 0)
     )
@@ -185,5 +191,5 @@ def with_candidates(df: DataFrame, rules: AliasRules, key_cols=("file_id", "line
         .agg(F.array_sort(F.collect_set("project")).alias("candidates"))
     )
     return df.join(found, keys, "left").withColumn(
-        "candidates", F.coalesce(F.col("candidates"), EMPTY_CANDIDATES)
+        "candidates", F.coalesce(F.col("candidates"), empty_candidates())
     )
