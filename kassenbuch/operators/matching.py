@@ -21,6 +21,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kassenbuch.functions.binding import let
 from kassenbuch.functions.keys import match_key
 
 MAX_INLINE_RULES = 2000
@@ -181,8 +182,11 @@ def with_candidates(df: DataFrame, rules: AliasRules, key_cols=("file_id", "line
     tables.
     """
     if rules.inline is not None:
+        # The keys are bound once: a filter on the candidates that Catalyst pushes below
+        # the key projection would otherwise recompute each key for every rule.
+        keys = F.struct(F.col("counterparty_key").alias("c"), F.col("memo_key").alias("m"))
         return df.withColumn(
-            "candidates", candidates_col(rules, F.col("counterparty_key"), F.col("memo_key"))
+            "candidates", let(keys, lambda k: candidates_col(rules, k["c"], k["m"]))
         )
     keys = list(key_cols)
     found = (

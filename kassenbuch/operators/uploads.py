@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kassenbuch.format import DEFAULT_FORMAT, RECORD_COLUMNS, StatementFormat
 from kassenbuch.functions import match_key, money_text_valid, parse_dotted_date, parse_money
+from kassenbuch.functions.binding import let
 from kassenbuch.operators.matching import AliasRules, candidates_col
 
 # One field: a quoted field with doubled inner quotes, or a run without quotes and ';'.
@@ -47,16 +48,6 @@ def _is_blank(line: Column) -> Column:
     return line.rlike(BLANK)
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Catalyst inlines a column that a projection references only once; when that single
-    reference sits inside a lambda it would be evaluated again for every array element.
-    Binding per-upload values as lambda variables keeps each one computed once per row.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _numbered_body(text: Column, fmt: StatementFormat) -> Column:
     lines = F.split(F.regexp_replace(text, r"(\r\n|\r|\n)\z", ""), LINE_END, -1)
     numbered = F.transform(
@@ -247,6 +238,10 @@ def typed_record(r: Column, fmt: StatementFormat = DEFAULT_FORMAT) -> dict[str,
 
 
 def explode_records(judged: DataFrame, keep: Column, extra: list[str] | None = None) -> DataFrame:
-    """One row per record of the uploads where ``keep`` holds: ``file_id`` + ``extra`` + ``r``."""
+    """One row per record of the uploads where ``keep`` holds: ``file_id`` + ``extra`` + ``r``.
+
+    The condition goes into the exploded expression rather than a filter: a filter would
+    be pushed below the verdict projection and make every upload be judged twice.
+    """
     cols = ["file_id", *(extra or [])]
-    return judged.where(keep).select(*cols, F.explode("records").alias("r"))
+    return judged.select(*cols, F.explode(F.when(keep, F.col("records"))).alias("r"))
