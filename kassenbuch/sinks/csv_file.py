@@ -21,30 +21,35 @@ def write_single_csv(
     The rows are range-partitioned and sorted in parallel; only the final write of the
     sorted rows runs in one task. The file is written into a fresh sibling folder and
     renamed onto ``target`` through the Hadoop file system, so the target appears whole or
-    not at all. An existing target is an error unless ``overwrite`` is set.
+    not at all. An existing target is an error unless ``overwrite`` is set, in which case
+    the rename replaces it atomically.
     """
     spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(target)
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path
+    path = hpath(target)
     fs = path.getFileSystem(conf)
     if fs.exists(path) and not overwrite:
         raise FileExistsError(f"{target} exists; pass overwrite=True to replace it")
-    staging = jvm.org.apache.hadoop.fs.Path(path.getParent(), f".{path.getName()}.staging-{jvm.java.util.UUID.randomUUID().toString()}")
+    token = jvm.java.util.UUID.randomUUID().toString()
+    staging = hpath(path.getParent(), f".{path.getName()}.staging-{token}")
     ordered = df.orderBy(*order_by).select(*columns)
-    ordered.coalesce(1).write.options(**CSV_OPTIONS).csv(staging.toString())
-    parts = [
-        s.getPath()
-        for s in fs.listStatus(staging)
-        if s.getPath().getName().startswith("part-")
-    ]
-    if len(parts) != 1:
-        fs.delete(staging, True)
-        raise RuntimeError(f"expected one part file, found {len(parts)}")
-    if fs.exists(path):
-        fs.delete(path, True)
-    if not fs.rename(parts[0], path):
-        fs.delete(staging, True)
-        raise RuntimeError(f"could not publish {target}")
-    fs.delete(staging, True)
+    try:
+        ordered.coalesce(1).write.options(**CSV_OPTIONS).csv(staging.toString())
+        parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file, found {len(parts)}")
+        # Rename with OVERWRITE replaces an existing target in one step, so the target is
+        # never missing or partial and is not deleted separately.
+        rename_option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = sc._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE if overwrite else rename_option.NONE
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(path.toUri(), conf).rename(
+            parts[0], path, options
+        )
+    finally:
+        if fs.exists(staging):
+            fs.delete(staging, True)  # the staging folder was made above, in this call
     return target
