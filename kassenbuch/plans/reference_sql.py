@@ -276,8 +276,8 @@ raw AS (SELECT file_id, count(*) AS delivered_rows FROM statement_rows GROUP BY
 SELECT tc.file_id, min(account_id) AS account_id, min(landed_at) AS landed_at,
        count(*) AS records, min(raw.delivered_rows) AS delivered_rows,
        min(bday) AS first_booking, max(bday) AS last_booking,
-       (arg_min(bal, line_no) - arg_min(amt, line_no))::DECIMAL(19,2) AS opening_balance,
-       arg_max(bal, line_no) AS closing_balance,
+       (arg_min_null(bal, line_no) - arg_min_null(amt, line_no))::DECIMAL(19,2) AS opening_balance,
+       arg_max_null(bal, line_no) AS closing_balance,
        CASE WHEN bool_or(NOT (bal_ok AND amt_ok)) THEN 'bad_money'
             WHEN bool_or(len(c) >= 2) THEN 'ambiguous_match' ELSE 'accepted' END AS status,
        count(*) FILTER (WHERE len(c) = 1) AS tagged
