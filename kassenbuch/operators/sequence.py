@@ -38,3 +38,30 @@ def with_previous(
             for c in cols
         }
     ).drop("_chunk", "_first", "_carry")
+
+
+def rank_in_groups(
+    df: DataFrame, keys: list[str], order: list[str], name: str = "rank", partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its ``keys`` group by ``order``.
+
+    The rows are range-partitioned on ``keys + order``, so one large group spans several
+    partitions in order. Each partition numbers its share of a group locally, and a group's
+    offset in a partition is the count of its rows in earlier partitions, found on a
+    summary with one row per (group, partition). No task holds more than one partition's
+    rows, however large a group is. ``order`` must make the order total.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*keys, "_pid").orderBy(*order))
+    )
+    counts = ranged.groupBy(*keys, "_pid").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (
+        local.join(offsets.select(*keys, "_pid", "_offset"), [*keys, "_pid"])
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_pid", "_local", "_offset")
+    )

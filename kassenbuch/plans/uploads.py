@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassenbuch.format import DEFAULT_FORMAT, RECORD_COLUMNS, StatementFormat
@@ -180,9 +180,14 @@ def upload_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads whose bytes equal an earlier upload's, with the first upload and copy number.
 
-    Contents are compared through their SHA-256 digest and length, so only a 40-byte key
-    per upload is shuffled; the ranking then windows over one small row per copy.
+    Contents are compared through their SHA-256 digest and length, so only a small key per
+    upload is shuffled. Copies are numbered with a range-partitioned ranking, so content
+    uploaded very many times is numbered by many tasks; the first upload per content is a
+    plain aggregate.
     """
+    from kassenbuch.operators.sequence import rank_in_groups
+
+    group = ["_digest", "_len"]
     up = _uploads(spark, tables_dir).select(
         "file_id",
         "account_id",
@@ -191,15 +196,16 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("content", 256).alias("_digest"),
         F.length("content").alias("_len"),
     )
-    w = Window.partitionBy("_digest", "_len").orderBy("uploaded_at", "file_id")
-    ranked = up.withColumns(
-        {
-            "copy_no": F.row_number().over(w).cast("int"),
-            "first_file_id": F.first("file_id").over(w),
-        }
-    )
-    return ranked.where(F.col("copy_no") >= 2).select(
-        "file_id", "account_id", "file_name", "first_file_id", "copy_no"
+    first = up.groupBy(*group).agg(
+        F.min_by("file_id", F.struct("uploaded_at", "file_id")).alias("first_file_id"),
+        F.count("*").alias("_copies"),
+    ).where(F.col("_copies") >= 2)
+    copies = up.join(first.select(*group, "first_file_id"), group, "left_semi")
+    ranked = rank_in_groups(copies, group, ["uploaded_at", "file_id"], "copy_no")
+    return (
+        ranked.where(F.col("copy_no") >= 2)
+        .join(first.select(*group, "first_file_id"), group)
+        .select("file_id", "account_id", "file_name", "first_file_id", "copy_no")
     )
 
 

@@ -155,3 +155,36 @@ def test_suggestions_held_out_quality(spark, data_root):
     assert sum(r.suggested_project == r.label_project for r in named) >= 0.6 * len(named)
     assert sum(r.suggested_project is None for r in none) >= 0.9 * len(none)
     assert all(0.0 <= r.score <= 1.0 for r in j)
+
+
+def test_rank_in_groups_matches_sort(spark):
+    import random
+
+    from kassenbuch.operators.sequence import rank_in_groups
+
+    rnd = random.Random(3)
+    # One hot group holding most rows, and small groups.
+    rows = [("hot" if rnd.random() < 0.7 else f"g{rnd.randint(0, 20)}", rnd.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t int, id int")
+    got = {r.id: r.rank for r in rank_in_groups(df, ["k"], ["t", "id"], partitions=7).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        for pos, r in enumerate(sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2])), 1):
+            want[r[2]] = pos
+    assert got == want
+
+
+def test_duplicate_uploads_brute_force(spark, tables):
+    import hashlib
+
+    got = sorted(tuple(r) for r in uploads.duplicate_uploads(spark, tables).collect())
+    files = read_table(spark, tables, "statement_files").collect()
+    groups = {}
+    for f in files:
+        groups.setdefault(bytes(f.content), []).append(f)
+    want = []
+    for members in groups.values():
+        members.sort(key=lambda f: (f.uploaded_at, f.file_id))
+        for pos, f in enumerate(members[1:], 2):
+            want.append((f.file_id, f.account_id, f.file_name, members[0].file_id, pos))
+    assert got == sorted(want)
