@@ -44,3 +44,18 @@ def returns_report(ledger: DataFrame, keys: list[str], total_type: str = TOTAL_T
     return with_returns(totals).select(
         *keys, "investment", "repayment", "net", "reconciled", "result_pct"
     )
+
+
+def project_cashflows(ledger: DataFrame, total_type: str = TOTAL_TYPE) -> DataFrame:
+    """Per project: investment, repayment and net of a ledger."""
+    return ledger.groupBy("project").agg(*cash_flow_aggs("amount", total_type))
+
+
+def with_reconciliation(totals: DataFrame) -> DataFrame:
+    """Add ``reconciled``: net equals investment plus repayment (NULL when net is NULL)."""
+    return totals.withColumn("reconciled", F.col("net") == F.col("investment") + F.col("repayment"))
+
+
+def with_return_pct(totals: DataFrame) -> DataFrame:
+    """Add ``result_pct``, the simple return as DECIMAL(5,2)."""
+    return totals.withColumn("result_pct", simple_return_pct(F.col("investment"), F.col("repayment")))

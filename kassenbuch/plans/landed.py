@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassenbuch.format import RECORD_COLUMNS
-from kassenbuch.functions import match_key, month_start
+from kassenbuch.functions import match_key, month_start, parse_money
 from kassenbuch.operators.landed import (
     landed_file_status,
     landed_ledger_detail,
@@ -65,6 +65,30 @@ def normalize_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def money_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amounts of every landed record read at full precision and narrowed to DECIMAL(9,2).
+
+    ``amount_exact`` keeps up to 38 digits (6 decimals); ``amount`` is the ledger's money
+    type, rounded half away from zero and NULL beyond +-9,999,999.99; ``narrowed`` marks
+    records whose valid amount does not fit the money type.
+    """
+    recs = _records(spark, tables_dir)
+    exact = parse_money("amount", "decimal(38,6)")
+    money = parse_money("amount")
+    return recs.select(
+        "file_id",
+        "line_no",
+        exact.alias("amount_exact"),
+        money.alias("amount"),
+        (exact.isNotNull() & money.isNull()).alias("narrowed"),
+    )
+
+
+def lowercase_memo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The memo of every landed record as exported: lower-cased, spaces kept."""
+    return _records(spark, tables_dir).select("file_id", "line_no", F.lower("memo").alias("memo"))
+
+
 def match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counterparty and memo comparison keys of every landed record."""
     return _records(spark, tables_dir).select(

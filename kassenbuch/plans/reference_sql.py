@@ -86,6 +86,17 @@ NORMALIZE_AMOUNTS_SQL = _BASE + r"""
 x AS (SELECT 1) SELECT file_id, line_no, bal AS balance, bal_ok AS balance_valid,
                        amt AS amount, amt_ok AS amount_valid FROM typed"""
 
+MONEY_PRECISION_SQL = _BASE + r"""
+m AS (SELECT file_id, line_no,
+        CASE WHEN amt_ok THEN TRY_CAST(replace(replace(regexp_extract(amount,
+          '^-?[0-9.]*(,[0-9]*)?(E-?[0-9]+)?', 0), '.', ''), ',', '.') AS DECIMAL(38,6)) END AS amount_exact,
+        amt AS amount FROM typed)
+SELECT file_id, line_no, amount_exact, amount,
+       amount_exact IS NOT NULL AND amount IS NULL AS narrowed FROM m"""
+
+LOWERCASE_MEMO_SQL = _BASE + r"""
+x AS (SELECT 1) SELECT file_id, line_no, lower(memo) AS memo FROM typed"""
+
 MATCH_KEYS_SQL = _BASE + r"""
 x AS (SELECT 1) SELECT file_id, line_no, ck AS counterparty_key, mk AS memo_key FROM typed"""
 
@@ -297,6 +308,8 @@ ORACLE_SQL = {
     "normalize_dates": NORMALIZE_DATES_SQL,
     "normalize_amounts": NORMALIZE_AMOUNTS_SQL,
     "match_keys": MATCH_KEYS_SQL,
+    "money_precision": MONEY_PRECISION_SQL,
+    "lowercase_memo": LOWERCASE_MEMO_SQL,
     "rule_table": RULE_TABLE_SQL,
     "alias_hits": ALIAS_HITS_SQL,
     "candidate_projects": CANDIDATE_PROJECTS_SQL,

@@ -146,6 +146,44 @@ def investment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged_of(judged).select(*LEDGER_COLUMNS)
 
 
+def project_ledger(tagged: DataFrame) -> DataFrame:
+    """The ledger projection of tagged records: booking date, amount, memo, project."""
+    return tagged.select(*LEDGER_COLUMNS)
+
+
+def ledger_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged records of the accepted uploads reduced to the four ledger columns."""
+    return project_ledger(tagged_transactions(spark, tables_dir))
+
+
+def _upload_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = judge_uploads(_uploads(spark, tables_dir), _rules(spark, tables_dir))
+    return tagged_of(judged)
+
+
+def project_cashflows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project: invested (negative sum), repaid and net money of the upload ledger."""
+    from kassenbuch.operators.report import project_cashflows as totals
+
+    return totals(_upload_ledger(spark, tables_dir))
+
+
+def project_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project totals of the upload ledger with the net = investment + repayment check."""
+    from kassenbuch.operators.report import project_cashflows as totals
+    from kassenbuch.operators.report import with_reconciliation
+
+    return with_reconciliation(totals(_upload_ledger(spark, tables_dir)))
+
+
+def project_return_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project totals of the upload ledger with the simple return percentage."""
+    from kassenbuch.operators.report import project_cashflows as totals
+    from kassenbuch.operators.report import with_return_pct
+
+    return with_return_pct(totals(_upload_ledger(spark, tables_dir)))
+
+
 def investment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project: invested, repaid, net, reconciliation and simple return of the uploads."""
     judged = judge_uploads(_uploads(spark, tables_dir), _rules(spark, tables_dir))

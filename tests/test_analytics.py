@@ -188,3 +188,16 @@ def test_duplicate_uploads_brute_force(spark, tables):
         for pos, f in enumerate(members[1:], 2):
             want.append((f.file_id, f.account_id, f.file_name, members[0].file_id, pos))
     assert got == sorted(want)
+
+
+def test_report_steps_agree_with_report(spark, tables):
+    report = {r.project: r for r in uploads.investment_report(spark, tables).collect()}
+    flows = {r.project: r for r in uploads.project_cashflows(spark, tables).collect()}
+    recon = {r.project: r.reconciled for r in uploads.project_reconciliation(spark, tables).collect()}
+    pct = {r.project: r.result_pct for r in uploads.project_return_pct(spark, tables).collect()}
+    assert set(report) == set(flows) == set(recon) == set(pct)
+    for p, r in report.items():
+        assert (r.investment, r.repayment, r.net) == (flows[p].investment, flows[p].repayment, flows[p].net)
+        assert r.reconciled == recon[p] and r.result_pct == pct[p]
+    ledger = sorted(tuple(r) for r in uploads.ledger_projection(spark, tables).collect())
+    assert ledger == sorted(tuple(r) for r in uploads.investment_ledger(spark, tables).collect())
