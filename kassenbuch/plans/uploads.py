@@ -225,14 +225,20 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from kassenbuch.operators.sequence import rank_in_groups
 
+    from kassenbuch.session import materialize
+
     group = ["_digest", "_len"]
-    up = _uploads(spark, tables_dir).select(
-        "file_id",
-        "account_id",
-        "file_name",
-        "uploaded_at",
-        F.sha2("content", 256).alias("_digest"),
-        F.length("content").alias("_len"),
+    # Contents are read and hashed once; every later step works on the small key table.
+    up = materialize(
+        _uploads(spark, tables_dir).select(
+            "file_id",
+            "account_id",
+            "file_name",
+            "uploaded_at",
+            F.sha2("content", 256).alias("_digest"),
+            F.length("content").alias("_len"),
+        ),
+        "upload-digests",
     )
     first = up.groupBy(*group).agg(
         F.min_by("file_id", F.struct("uploaded_at", "file_id")).alias("first_file_id"),
