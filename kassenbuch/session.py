@@ -40,3 +40,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Settings suggested for large inputs. The jobs read whatever the session sets and never
+# change it; these are what a deployment would pass to spark-submit.
+SCALE_SETTINGS = {
+    # Re-plan joins and partition counts from runtime sizes, split skewed join partitions.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Broadcast only small per-file verdict tables and rule-sized tables.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Scan splits of about the advisory partition size.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Enough shuffle partitions that one fits executor memory at the largest stage;
+    # AQE coalesces them when stages are smaller.
+    "spark.sql.shuffle.partitions": "4000",
+}

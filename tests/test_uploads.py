@@ -196,3 +196,20 @@ def test_file_ledger_single_csv(spark, workdir):
         run_investment_ledger(spark, os.path.join(src, "*.csv"), rules, out)
     run_investment_ledger(spark, os.path.join(src, "*.csv"), rules, out, overwrite=True)
     assert sorted(open(out, encoding="utf-8").read().splitlines()) == sorted(GOLDEN_CSV.splitlines())
+
+
+def test_command_line_ledger(spark, workdir):
+    from kassenbuch.__main__ import main
+
+    src = os.path.join(workdir, "exports")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.csv"), "wb") as f:
+        f.write(export([HEADER] + GOLDEN))
+    with open(os.path.join(src, "b.csv"), "wb") as f:
+        f.write(export([HEADER, GOLDEN[0] + ";extra"]))
+    rules = os.path.join(workdir, "rules.csv")
+    with open(rules, "w", encoding="utf-8") as f:
+        f.write("project,alias\n" + "".join(f"{p},{a}\n" for p, a in RULES))
+    out = os.path.join(workdir, "out.csv")
+    assert main(["ledger", "--input", os.path.join(src, "*.csv"), "--rules", rules, "--output", out]) == 0
+    assert sorted(open(out, encoding="utf-8").read().splitlines()) == sorted(GOLDEN_CSV.splitlines())
