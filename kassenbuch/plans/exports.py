@@ -34,6 +34,32 @@ def csv_export(
     return spark.read.options(**CSV_OPTIONS).schema(LEDGER_CSV_SCHEMA).csv(target)
 
 
+def publish_landed_ledger(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    rejected_target: str | None = None,
+) -> DataFrame:
+    """Write the landed ledger table and the list of rejected landed files.
+
+    The rejected files, with their reason, go to ``rejected_target`` (default
+    ``<target>_rejected``) and are read back to filter the ledger; the ledger is written to
+    ``target`` (default: a fresh path below the work root). Both are replaced on a rerun.
+    Returns the written ledger.
+    """
+    from kassenbuch.operators.landed import landed_rejected_files
+
+    rows = read_table(spark, tables_dir, "statement_rows")
+    rules = AliasRules.load(read_table(spark, tables_dir, "project_rules"))
+    target = target or fresh_path(spark, "landed-ledger")
+    rejected_target = rejected_target or target.rstrip("/") + "_rejected"
+    landed_rejected_files(rows, rules).write.mode("overwrite").parquet(rejected_target)
+    rejected = spark.read.parquet(rejected_target)
+    ledger = ledger_view(landed_ledger_detail(rows, rules, rejected))
+    ledger.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 TYPED_LOAD_COLUMNS = [
     "file_id",
     "line_no",

@@ -201,3 +201,15 @@ def test_report_steps_agree_with_report(spark, tables):
         assert r.reconciled == recon[p] and r.result_pct == pct[p]
     ledger = sorted(tuple(r) for r in uploads.ledger_projection(spark, tables).collect())
     assert ledger == sorted(tuple(r) for r in uploads.investment_ledger(spark, tables).collect())
+
+
+def test_publish_landed_ledger(spark, tables, workdir):
+    target = os.path.join(workdir, "ledger")
+    written = sorted(tuple(r) for r in exports.publish_landed_ledger(spark, tables, target).collect())
+    assert written == sorted(tuple(r) for r in landed.landed_ledger(spark, tables).collect())
+    rejected = spark.read.parquet(target + "_rejected").collect()
+    assert {r.reason for r in rejected} <= {"bad_money", "ambiguous_match"}
+    kept = {r[0] for r in written}
+    assert kept.isdisjoint({r.file_id for r in rejected})
+    again = sorted(tuple(r) for r in exports.publish_landed_ledger(spark, tables, target).collect())
+    assert again == written
