@@ -140,6 +140,28 @@ def rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_of(judged)
 
 
+def quarantine_rejected_uploads(
+    spark: SparkSession, tables_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write the rejected uploads with their reason as a quarantine table and return it.
+
+    ``target`` defaults to a fresh path below the work root and is replaced on a rerun.
+    Later jobs pass the table to ``skip_quarantined`` to leave those uploads out without
+    judging them again.
+    """
+    from kassenbuch.session import fresh_path
+
+    judged = judge_uploads(_uploads(spark, tables_dir), _rules(spark, tables_dir))
+    target = target or fresh_path(spark, "quarantine")
+    rejected_of(judged).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def skip_quarantined(uploads: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Uploads whose ``file_id`` is not in the quarantine table."""
+    return uploads.join(quarantine.select("file_id"), "file_id", "left_anti")
+
+
 def investment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The project ledger of the statement uploads: booking date, amount, memo, project."""
     judged = judge_uploads(_uploads(spark, tables_dir), _rules(spark, tables_dir))

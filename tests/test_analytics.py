@@ -213,3 +213,11 @@ def test_publish_landed_ledger(spark, tables, workdir):
     assert kept.isdisjoint({r.file_id for r in rejected})
     again = sorted(tuple(r) for r in exports.publish_landed_ledger(spark, tables, target).collect())
     assert again == written
+
+
+def test_quarantine_lets_later_jobs_skip_uploads(spark, tables, workdir):
+    q = uploads.quarantine_rejected_uploads(spark, tables, os.path.join(workdir, "quarantine"))
+    listed = sorted(tuple(r) for r in q.collect())
+    assert listed == sorted(tuple(r) for r in uploads.rejected_files(spark, tables).collect())
+    remaining = uploads.skip_quarantined(read_table(spark, tables, "statement_files"), q)
+    assert remaining.count() == read_table(spark, tables, "statement_files").count() - len(listed)
