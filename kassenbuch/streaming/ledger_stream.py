@@ -4,7 +4,6 @@ and keep the totals per project current."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.report import TOTAL_TYPE, cash_flow_aggs

@@ -2,7 +2,6 @@
 
 import os
 from collections import Counter
-from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -175,8 +174,6 @@ def test_rank_in_groups_matches_sort(spark):
 
 
 def test_duplicate_uploads_brute_force(spark, tables):
-    import hashlib
-
     got = sorted(tuple(r) for r in uploads.duplicate_uploads(spark, tables).collect())
     files = read_table(spark, tables, "statement_files").collect()
     groups = {}

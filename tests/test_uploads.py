@@ -8,7 +8,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.report import returns_report
