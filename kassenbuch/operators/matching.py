@@ -74,6 +74,11 @@ class AliasRules:
         # Validate every rule even when the limit stopped early (it cannot: all fit).
         return cls(keys, tuple(sorted((r["project"], r["match_key"]) for r in rows)))
 
+    def broadcast_if_bounded(self, df: DataFrame) -> DataFrame:
+        """Broadcast a table derived from the rules (at most one row per rule key) when
+        the rule table is proven small; otherwise leave the join strategy to the planner."""
+        return F.broadcast(df) if self.inline is not None else df
+
     def by_project(self) -> list[tuple[str, list[str]]]:
         grouped: dict[str, list[str]] = {}
         for project, key in self.inline or ():

@@ -196,7 +196,7 @@ def alias_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = rules_df.where(F.col("project").isNotNull()).select(
         "rule_id", "project", "alias", match_key("alias").alias("match_key")
     )
-    return keyed.join(F.broadcast(counts), ["project", "match_key"], "left").select(
+    return keyed.join(rules.broadcast_if_bounded(counts), ["project", "match_key"], "left").select(
         "rule_id",
         "project",
         "alias",
@@ -213,9 +213,7 @@ def alias_overlap_lint(spark: SparkSession, tables_dir: str) -> DataFrame:
     projects is a broadcast nested-loop join on the small rule table.
     """
     rules_df = read_table(spark, tables_dir, "project_rules").where(F.col("project").isNotNull())
-    from kassenbuch.operators.matching import rule_keys
-
-    rule_keys(rules_df)  # validation happens when the keys below are evaluated
+    rules = AliasRules.load(rules_df)  # validates the aliases and bounds the table size
     keyed = rules_df.select("rule_id", "project", match_key("alias").alias("match_key"))
     bad = F.col("match_key") == ""
     keyed = keyed.withColumn(
@@ -224,7 +222,7 @@ def alias_overlap_lint(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("match_key")
         ),
     )
-    others = F.broadcast(
+    others = rules.broadcast_if_bounded(
         rules_df.select(
             F.col("project").alias("other_project"),
             match_key("alias").alias("other_key"),
@@ -441,7 +439,9 @@ def rule_precision_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules_df = read_table(spark, tables_dir, "project_rules")
     rules = AliasRules.load(rules_df)
     projects = rules_df.where(F.col("project").isNotNull()).select("project").distinct()
-    labels = resolved_labels(read_table(spark, tables_dir, "project_labels"), projects)
+    labels = resolved_labels(
+        read_table(spark, tables_dir, "project_labels"), rules.broadcast_if_bounded(projects)
+    )
     m = matched_landed(_records(spark, tables_dir), rules).select(
         *RECORD_KEY,
         F.when(F.size("candidates") == 1, F.element_at("candidates", 1)).alias("tagged_project"),

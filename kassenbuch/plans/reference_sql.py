@@ -218,6 +218,33 @@ FROM project_rules r LEFT JOIN per p
   ON p.project = r.project AND p.match_key = lower(replace(r.alias, ' ', ''))
 WHERE r.project IS NOT NULL"""
 
+RULE_PRECISION_VS_LABELS_SQL = _MATCHED + r""",
+projects AS (SELECT DISTINCT project FROM project_rules WHERE project IS NOT NULL),
+lab AS (
+  SELECT file_id, line_no, trim(project) AS t FROM project_labels
+  QUALIFY row_number() OVER (PARTITION BY file_id, line_no ORDER BY labeled_at DESC, trim(project)) = 1
+),
+named AS (
+  SELECT l.file_id, l.line_no, p.project AS label_project
+  FROM lab l LEFT JOIN projects p ON lower(trim(p.project)) = lower(l.t)
+),
+j AS (
+  SELECT n.label_project, CASE WHEN len(tc.c) = 1 THEN tc.c[1] END AS tagged_project
+  FROM named n JOIN tc USING (file_id, line_no)
+),
+counts AS (
+  SELECT p.project,
+         count(*) FILTER (WHERE j.label_project = p.project) AS labeled,
+         count(*) FILTER (WHERE j.tagged_project = p.project) AS tagged,
+         count(*) FILTER (WHERE j.label_project = p.project AND j.tagged_project = p.project) AS agreed
+  FROM projects p LEFT JOIN j ON j.label_project = p.project OR j.tagged_project = p.project
+  GROUP BY p.project
+)
+SELECT project, labeled, tagged, agreed,
+       CASE WHEN tagged > 0 THEN agreed / tagged END AS precision,
+       CASE WHEN labeled > 0 THEN agreed / labeled END AS recall
+FROM counts"""
+
 CURRENCY_PAIRS_SQL = _BASE + r"""
 x AS (SELECT 1) SELECT balance_currency, amount_currency, count(*) AS records,
        count(DISTINCT file_id) AS files FROM typed GROUP BY ALL"""
@@ -330,6 +357,7 @@ ORACLE_SQL = {
     "top_projects_by_year": TOP_PROJECTS_BY_YEAR_SQL,
     "top_unmatched_counterparties": TOP_UNMATCHED_COUNTERPARTIES_SQL,
     "alias_hit_counts": ALIAS_HIT_COUNTS_SQL,
+    "rule_precision_vs_labels": RULE_PRECISION_VS_LABELS_SQL,
     "currency_pairs": CURRENCY_PAIRS_SQL,
     "value_date_lag": VALUE_DATE_LAG_SQL,
     "upload_lag": UPLOAD_LAG_SQL,

@@ -218,3 +218,25 @@ def test_quarantine_lets_later_jobs_skip_uploads(spark, tables, workdir):
     assert listed == sorted(tuple(r) for r in uploads.rejected_files(spark, tables).collect())
     remaining = uploads.skip_quarantined(read_table(spark, tables, "statement_files"), q)
     assert remaining.count() == read_table(spark, tables, "statement_files").count() - len(listed)
+
+
+def test_resolved_labels_latest_then_smallest(spark):
+    import datetime as dt
+
+    from kassenbuch.operators.labels import resolved_labels
+
+    t = dt.datetime(2024, 3, 31, 2, 30)  # inside a daylight-saving gap in many zones
+    labels = spark.createDataFrame(
+        [
+            (1, 1, " Solar ", t),
+            (1, 1, "wind", t - dt.timedelta(microseconds=1)),
+            (1, 2, "Wind", t),
+            (1, 2, "solar", t),
+            (1, 3, "(kein Projekt)", t),
+            (1, 4, "unknown thing", t),
+        ],
+        "file_id bigint, line_no int, project string, labeled_at timestamp_ntz",
+    )
+    projects = spark.createDataFrame([("Solar",), ("Wind",)], "project string")
+    got = {r.line_no: r.label_project for r in resolved_labels(labels, projects).collect()}
+    assert got == {1: "Solar", 2: "Wind", 3: None, 4: None}
