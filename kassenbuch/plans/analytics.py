@@ -11,18 +11,18 @@ from kassenbuch.operators.landed import landed_ledger_detail, ledger_view
 from kassenbuch.operators import xirr
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.sources.landed import landed_records
-from kassenbuch.sources.tables import read_table
+from kassenbuch.sources.tables import read_statement_table, read_table
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = read_table(spark, tables_dir, "statement_rows")
+    rows = read_statement_table(spark, tables_dir, "statement_rows")
     rules = AliasRules.load(read_table(spark, tables_dir, "project_rules"))
     return ledger_view(landed_ledger_detail(rows, rules))
 
 
 def approx_distinct_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, an estimate of its distinct counterparty keys (HyperLogLog++, 2 % rsd)."""
-    recs = landed_records(read_table(spark, tables_dir, "statement_rows"))
+    recs = landed_records(read_statement_table(spark, tables_dir, "statement_rows"))
     key = match_key("counterparty")
     return recs.groupBy("account_id").agg(
         F.approx_count_distinct(F.when(key != "", key), rsd=0.02).alias("counterparties")
@@ -53,7 +53,7 @@ def approx_top_counterparties(
     Counts are exact (map-side combined per key); the threshold is a scalar subquery over
     the same counts, so no row reaches the driver.
     """
-    recs = landed_records(read_table(spark, tables_dir, "statement_rows"))
+    recs = landed_records(read_statement_table(spark, tables_dir, "statement_rows"))
     keyed = recs.select(match_key("counterparty").alias("counterparty_key")).where(
         F.col("counterparty_key") != ""
     )
@@ -133,7 +133,7 @@ def counterparty_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFr
     distinct (spelling, key) pairs with their counts before grouping, so the collected
     lists grow with the number of spellings, not of records.
     """
-    recs = landed_records(read_table(spark, tables_dir, "statement_rows")).where(
+    recs = landed_records(read_statement_table(spark, tables_dir, "statement_rows")).where(
         F.col("counterparty").isNotNull()
     )
     spellings = recs.groupBy("counterparty").agg(

@@ -11,7 +11,7 @@ from kassenbuch.operators.matching import AliasRules
 from kassenbuch.session import fresh_path
 from kassenbuch.sinks.csv_file import CSV_OPTIONS, write_single_csv
 from kassenbuch.sources.landed import landed_records
-from kassenbuch.sources.tables import read_table
+from kassenbuch.sources.tables import read_statement_table, read_table
 
 LEDGER_CSV_SCHEMA = "booking_date DATE, amount DECIMAL(9,2), memo STRING, project STRING"
 
@@ -24,7 +24,7 @@ def csv_export(
     Rows are sorted by ``(file_id, line_no)``, which are not written. Without ``target`` a
     fresh path below the work root is used.
     """
-    rows = read_table(spark, tables_dir, "statement_rows")
+    rows = read_statement_table(spark, tables_dir, "statement_rows")
     rules = AliasRules.load(read_table(spark, tables_dir, "project_rules"))
     ledger = ledger_view(landed_ledger_detail(rows, rules))
     target = target or fresh_path(spark, "landed-ledger") + ".csv"
@@ -49,7 +49,7 @@ def publish_landed_ledger(
     """
     from kassenbuch.operators.landed import landed_rejected_files
 
-    rows = read_table(spark, tables_dir, "statement_rows")
+    rows = read_statement_table(spark, tables_dir, "statement_rows")
     rules = AliasRules.load(read_table(spark, tables_dir, "project_rules"))
     target = target or fresh_path(spark, "landed-ledger")
     rejected_target = rejected_target or target.rstrip("/") + "_rejected"
@@ -87,7 +87,7 @@ def load_typed_transactions(
     ``rejected_target`` (default ``<target>_rejected``). Both tables are replaced on every
     run, so a rerun over the same input leaves the same tables.
     """
-    rows = read_table(spark, tables_dir, "statement_rows")
+    rows = read_statement_table(spark, tables_dir, "statement_rows")
     t = typed_landed(rows)
     bad = (
         t.groupBy("file_id")

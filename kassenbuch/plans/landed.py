@@ -23,11 +23,11 @@ from kassenbuch.operators.matching import AliasRules, hits_col, ngram_hits, with
 from kassenbuch.operators.report import TOTAL_TYPE, returns_report
 from kassenbuch.operators.sequence import with_previous
 from kassenbuch.sources.landed import RECORD_KEY, landed_records
-from kassenbuch.sources.tables import read_table
+from kassenbuch.sources.tables import read_statement_table, read_table
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "statement_rows")
+    return read_statement_table(spark, tables_dir, "statement_rows")
 
 
 def _rules(spark: SparkSession, tables_dir: str) -> AliasRules:

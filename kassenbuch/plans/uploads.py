@@ -13,7 +13,7 @@ from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.report import returns_report
 from kassenbuch.operators.uploads import explode_records, judge_uploads, typed_record, with_lines
 from kassenbuch.sinks.csv_file import write_single_csv
-from kassenbuch.sources.tables import read_table
+from kassenbuch.sources.tables import read_statement_table, read_table
 from kassenbuch.sources.uploads import uploads_from_paths, uploads_from_table
 
 NOT_TYPED = ("no_header", "missing_column", "malformed_record", "bad_money")
@@ -22,7 +22,7 @@ NOT_BOUND = ("no_header", "missing_column", "malformed_record")
 
 
 def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads_from_table(read_table(spark, tables_dir, "statement_files"))
+    return uploads_from_table(read_statement_table(spark, tables_dir, "statement_files"))
 
 
 def _rules(spark: SparkSession, tables_dir: str) -> AliasRules:

@@ -12,3 +12,22 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``. Column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session's parallelism over that many tasks.
+
+    Parsing uploads and typing records is CPU-bound per row, and a small table stored as
+    one large row group scans in a single task. Such an input is small next to the
+    cluster, so a round-robin spread costs little; a large input already yields at least
+    as many splits and is returned unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_statement_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """``statement_files`` or ``statement_rows``, spread when the scan is narrow."""
+    return spread_small_scan(read_table(spark, tables_dir, name))
