@@ -13,6 +13,8 @@ stands for one ``"``; an empty field, quoted or not, is NULL; whitespace is kept
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -245,3 +247,75 @@ def explode_records(judged: DataFrame, keep: Column, extra: list[str] | None = N
     """
     cols = ["file_id", *(extra or [])]
     return judged.select(*cols, F.explode(F.when(keep, F.col("records"))).alias("r"))
+
+
+# --- steps from judged uploads to record tables ---------------------------------------
+
+NOT_TYPED = ("no_header", "missing_column", "malformed_record", "bad_money")
+NOT_PARSED = ("no_header", "malformed_record")
+NOT_BOUND = ("no_header", "missing_column", "malformed_record")
+
+
+def _reason_not_in(reasons: Iterable[str]) -> Column:
+    r = F.col("reason")
+    return r.isNull() | ~r.isin(*reasons)
+
+
+
+
+def lines_of(uploads: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Lines after the preamble of every upload: ``file_id, line_no, line``."""
+    return with_lines(uploads, fmt).select(
+        "file_id", F.explode("body").alias("x")
+    ).select("file_id", "x.line_no", "x.line")
+
+
+def records_of(judged: DataFrame) -> DataFrame:
+    """Records of uploads with a header and no malformed record: ``file_id, line_no, fields``.
+
+    The header's own parse does not depend on the binding, so uploads that lack a column
+    still give their records here.
+    """
+    keep = F.col("header").isNotNull() & F.col("well_formed")
+    return explode_records(judged, keep).select("file_id", "r.line_no", "r.fields")
+
+
+def bound_of(judged: DataFrame) -> DataFrame:
+    """Records bound to the nine transaction columns by header name (raw texts)."""
+    keep = F.col("header").isNotNull() & F.col("well_formed") & F.col("binds_all")
+    return explode_records(judged, keep).select(
+        "file_id", "r.line_no", *[F.col(f"r.{c}").alias(c) for c in RECORD_COLUMNS]
+    )
+
+
+def typed_of(judged: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Typed records of uploads that bind, parse and hold only valid money texts."""
+    ex = explode_records(judged, _reason_not_in(NOT_TYPED))
+    typed = typed_record(F.col("r"), fmt)
+    return ex.select("file_id", F.col("r.line_no"), *[v.alias(k) for k, v in typed.items()])
+
+
+def tagged_of(
+    judged: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT, extra: list[str] | None = None
+) -> DataFrame:
+    """Typed records of accepted uploads with exactly one candidate, plus ``project``."""
+    ex = explode_records(judged, F.col("reason").isNull(), extra).where(
+        F.size("r.candidates") == 1
+    )
+    typed = typed_record(F.col("r"), fmt)
+    return ex.select(
+        "file_id",
+        *(extra or []),
+        F.col("r.line_no"),
+        *[v.alias(k) for k, v in typed.items()],
+        F.element_at("r.candidates", 1).alias("project"),
+    )
+
+
+LEDGER_COLUMNS = ["booking_date", "amount", "memo", "project"]
+
+
+def rejected_of(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNotNull()).select(
+        "file_id", "account_id", "file_name", "reason"
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kassenbuch.operators.uploads import tagged_of
 from kassenbuch.session import fresh_path
 
 STATEMENT_KEY = ["account_id", "file_name"]
@@ -25,8 +26,6 @@ UPSERT_COLUMNS = [
 
 
 def _ledger_rows(judged: DataFrame) -> DataFrame:
-    from kassenbuch.plans.uploads import tagged_of
-
     return tagged_of(judged, extra=["account_id", "file_name", "uploaded_at"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassenbuch.functions import month_start
-from kassenbuch.operators.landed import landed_ledger_detail, ledger_view, typed_landed
+from kassenbuch.operators.landed import landed_ledger_detail, landed_rejected_files, ledger_view, typed_landed
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.session import fresh_path
 from kassenbuch.sinks.csv_file import CSV_OPTIONS, write_single_csv
@@ -47,8 +47,6 @@ def publish_landed_ledger(
     ``target`` (default: a fresh path below the work root). Both are replaced on a rerun.
     Returns the written ledger.
     """
-    from kassenbuch.operators.landed import landed_rejected_files
-
     rows = read_statement_table(spark, tables_dir, "statement_rows")
     rules = AliasRules.load(read_table(spark, tables_dir, "project_rules"))
     target = target or fresh_path(spark, "landed-ledger")

@@ -19,8 +19,9 @@ from kassenbuch.operators.landed import (
     matched_landed,
     typed_landed,
 )
-from kassenbuch.operators.matching import AliasRules, hits_col, ngram_hits, with_match_keys
-from kassenbuch.operators.report import TOTAL_TYPE, returns_report
+from kassenbuch.operators.labels import resolved_labels
+from kassenbuch.operators.matching import AliasRules, hits_col, ngram_hits, rule_keys, with_match_keys
+from kassenbuch.operators.report import TOTAL_TYPE, cash_flow_aggs, returns_report
 from kassenbuch.operators.sequence import with_previous
 from kassenbuch.sources.landed import RECORD_KEY, landed_records
 from kassenbuch.sources.tables import read_statement_table, read_table
@@ -101,8 +102,6 @@ def match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated rules: one row per distinct ``(project, match_key)``."""
-    from kassenbuch.operators.matching import rule_keys
-
     return rule_keys(read_table(spark, tables_dir, "project_rules"))
 
 
@@ -272,8 +271,6 @@ def account_project_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_portfolio_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: invested, repaid and net over all its projects, and the project count."""
-    from kassenbuch.operators.report import cash_flow_aggs
-
     ledger = landed_ledger(spark, tables_dir)
     totals = ledger.groupBy("account_id").agg(
         *cash_flow_aggs("amount"), F.count_distinct("project").alias("projects")
@@ -315,8 +312,6 @@ def counterparty_project_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_project_cashflows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project and booking month: invested, repaid, net and record count."""
-    from kassenbuch.operators.report import cash_flow_aggs
-
     ledger = landed_ledger(spark, tables_dir)
     return ledger.groupBy("project", month_start("booking_date").alias("month")).agg(
         *cash_flow_aggs("amount"), F.count("*").alias("records")
@@ -434,8 +429,6 @@ def top_unmatched_counterparties(spark: SparkSession, tables_dir: str, k: int =
 
 def rule_precision_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project: how well the alias rules agree with hand-assigned labels."""
-    from kassenbuch.operators.labels import resolved_labels
-
     rules_df = read_table(spark, tables_dir, "project_rules")
     rules = AliasRules.load(rules_df)
     projects = rules_df.where(F.col("project").isNotNull()).select("project").distinct()

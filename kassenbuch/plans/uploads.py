@@ -8,19 +8,32 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassenbuch.format import DEFAULT_FORMAT, RECORD_COLUMNS, StatementFormat
+from kassenbuch.format import DEFAULT_FORMAT, StatementFormat
 from kassenbuch.operators.matching import AliasRules
-from kassenbuch.operators.report import returns_report
-from kassenbuch.operators.uploads import explode_records, judge_uploads, typed_record, with_lines
+from kassenbuch.operators.report import (
+    project_cashflows as cash_totals,
+    returns_report,
+    with_reconciliation,
+    with_return_pct,
+)
+from kassenbuch.operators.sequence import rank_in_groups
+from kassenbuch.operators.upsert import current_statement_ledger
+from kassenbuch.operators.uploads import (
+    LEDGER_COLUMNS,
+    bound_of,
+    judge_uploads,
+    lines_of,
+    records_of,
+    rejected_of,
+    tagged_of,
+    typed_of,
+    typed_record,
+)
+from kassenbuch.session import fresh_path, materialize
 from kassenbuch.sinks.csv_file import write_single_csv
 from kassenbuch.sources.tables import read_statement_table, read_table
 from kassenbuch.sources.uploads import uploads_from_paths, uploads_from_table
 
-NOT_TYPED = ("no_header", "missing_column", "malformed_record", "bad_money")
-NOT_PARSED = ("no_header", "malformed_record")
-NOT_BOUND = ("no_header", "missing_column", "malformed_record")
-
-
 def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads_from_table(read_statement_table(spark, tables_dir, "statement_files"))
 
@@ -29,72 +42,6 @@ def _rules(spark: SparkSession, tables_dir: str) -> AliasRules:
     return AliasRules.load(read_table(spark, tables_dir, "project_rules"))
 
 
-def _reason_not_in(reasons: Iterable[str]):
-    r = F.col("reason")
-    return r.isNull() | ~r.isin(*reasons)
-
-
-# --- DataFrame-level steps (any upload source) -------------------------------------------
-
-
-def lines_of(uploads: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Lines after the preamble of every upload: ``file_id, line_no, line``."""
-    return with_lines(uploads, fmt).select(
-        "file_id", F.explode("body").alias("x")
-    ).select("file_id", "x.line_no", "x.line")
-
-
-def records_of(judged: DataFrame) -> DataFrame:
-    """Records of uploads with a header and no malformed record: ``file_id, line_no, fields``.
-
-    The header's own parse does not depend on the binding, so uploads that lack a column
-    still give their records here.
-    """
-    keep = F.col("header").isNotNull() & F.col("well_formed")
-    return explode_records(judged, keep).select("file_id", "r.line_no", "r.fields")
-
-
-def bound_of(judged: DataFrame) -> DataFrame:
-    """Records bound to the nine transaction columns by header name (raw texts)."""
-    keep = F.col("header").isNotNull() & F.col("well_formed") & F.col("binds_all")
-    return explode_records(judged, keep).select(
-        "file_id", "r.line_no", *[F.col(f"r.{c}").alias(c) for c in RECORD_COLUMNS]
-    )
-
-
-def typed_of(judged: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Typed records of uploads that bind, parse and hold only valid money texts."""
-    ex = explode_records(judged, _reason_not_in(NOT_TYPED))
-    typed = typed_record(F.col("r"), fmt)
-    return ex.select("file_id", F.col("r.line_no"), *[v.alias(k) for k, v in typed.items()])
-
-
-def tagged_of(
-    judged: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT, extra: list[str] | None = None
-) -> DataFrame:
-    """Typed records of accepted uploads with exactly one candidate, plus ``project``."""
-    ex = explode_records(judged, F.col("reason").isNull(), extra).where(
-        F.size("r.candidates") == 1
-    )
-    typed = typed_record(F.col("r"), fmt)
-    return ex.select(
-        "file_id",
-        *(extra or []),
-        F.col("r.line_no"),
-        *[v.alias(k) for k, v in typed.items()],
-        F.element_at("r.candidates", 1).alias("project"),
-    )
-
-
-LEDGER_COLUMNS = ["booking_date", "amount", "memo", "project"]
-
-
-def rejected_of(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select(
-        "file_id", "account_id", "file_name", "reason"
-    )
-
-
 # --- named jobs ---------------------------------------------------------------------------
 
 
@@ -149,8 +96,6 @@ def quarantine_rejected_uploads(
     Later jobs pass the table to ``skip_quarantined`` to leave those uploads out without
     judging them again.
     """
-    from kassenbuch.session import fresh_path
-
     judged = judge_uploads(_uploads(spark, tables_dir), _rules(spark, tables_dir))
     target = target or fresh_path(spark, "quarantine")
     rejected_of(judged).write.mode("overwrite").parquet(target)
@@ -185,25 +130,17 @@ def _upload_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_cashflows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project: invested (negative sum), repaid and net money of the upload ledger."""
-    from kassenbuch.operators.report import project_cashflows as totals
-
-    return totals(_upload_ledger(spark, tables_dir))
+    return cash_totals(_upload_ledger(spark, tables_dir))
 
 
 def project_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project totals of the upload ledger with the net = investment + repayment check."""
-    from kassenbuch.operators.report import project_cashflows as totals
-    from kassenbuch.operators.report import with_reconciliation
-
-    return with_reconciliation(totals(_upload_ledger(spark, tables_dir)))
+    return with_reconciliation(cash_totals(_upload_ledger(spark, tables_dir)))
 
 
 def project_return_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project totals of the upload ledger with the simple return percentage."""
-    from kassenbuch.operators.report import project_cashflows as totals
-    from kassenbuch.operators.report import with_return_pct
-
-    return with_return_pct(totals(_upload_ledger(spark, tables_dir)))
+    return with_return_pct(cash_totals(_upload_ledger(spark, tables_dir)))
 
 
 def investment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,10 +182,6 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     uploaded very many times is numbered by many tasks; the first upload per content is a
     plain aggregate.
     """
-    from kassenbuch.operators.sequence import rank_in_groups
-
-    from kassenbuch.session import materialize
-
     group = ["_digest", "_len"]
     # Contents are read and hashed once; every later step works on the small key table.
     up = materialize(
@@ -278,8 +211,6 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current ledger per statement name: per (account, file name) only the latest
     accepted upload counts."""
-    from kassenbuch.operators.upsert import current_statement_ledger
-
     judged = judge_uploads(_uploads(spark, tables_dir), _rules(spark, tables_dir))
     return current_statement_ledger(judged)
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.report import TOTAL_TYPE, cash_flow_aggs
-from kassenbuch.operators.uploads import judge_uploads
-from kassenbuch.plans.uploads import rejected_of, tagged_of
+from kassenbuch.operators.uploads import judge_uploads, rejected_of, tagged_of
 from kassenbuch.streaming.common import UPLOAD_SCHEMA, read_arrivals, read_batches, run, write_batch
 
 LEDGER_SCHEMA = (

@@ -11,8 +11,8 @@ import pytest
 
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.report import returns_report
-from kassenbuch.operators.uploads import judge_uploads
-from kassenbuch.plans.uploads import bound_of, lines_of, records_of, rejected_of, run_investment_ledger, tagged_of, typed_of
+from kassenbuch.operators.uploads import bound_of, judge_uploads, lines_of, records_of, rejected_of, tagged_of, typed_of
+from kassenbuch.plans.uploads import run_investment_ledger
 
 HEADER = "Buchung;Valuta;Auftraggeber/Empfänger;Buchungstext;Verwendungszweck;Saldo;Währung;Betrag;Währung"
 GOLDEN = [
