@@ -66,12 +66,21 @@ class AliasRules:
 
     @classmethod
     def load(cls, rules: DataFrame, max_inline: int = MAX_INLINE_RULES) -> "AliasRules":
+        """Validate the rule table and compile it when it has at most ``max_inline`` keys.
+
+        Raises ``ValueError`` when any rule with a project has a NULL or blank alias. At
+        most ``max_inline + 1`` key rows ever reach the driver.
+        """
+        blank = rules.where(
+            F.col("project").isNotNull()
+            & (F.col("alias").isNull() | (match_key(F.col("alias")) == F.lit("")))
+        )
+        if blank.limit(1).count() > 0:
+            raise ValueError("rule table has a NULL or blank alias")
         keys = rule_keys(rules)
-        # At most max_inline + 1 rows ever reach the driver.
         rows = keys.limit(max_inline + 1).collect()
         if len(rows) > max_inline:
             return cls(keys, None)
-        # Validate every rule even when the limit stopped early (it cannot: all fit).
         return cls(keys, tuple(sorted((r["project"], r["match_key"]) for r in rows)))
 
     def broadcast_if_bounded(self, df: DataFrame) -> DataFrame:
