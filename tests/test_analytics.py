@@ -240,3 +240,17 @@ def test_resolved_labels_latest_then_smallest(spark):
     projects = spark.createDataFrame([("Solar",), ("Wind",)], "project string")
     got = {r.line_no: r.label_project for r in resolved_labels(labels, projects).collect()}
     assert got == {1: "Solar", 2: "Wind", 3: None, 4: None}
+
+
+def test_ngram_path_equals_compiled_path_on_statements(spark, tables):
+    from kassenbuch.operators.landed import matched_landed
+    from kassenbuch.operators.matching import AliasRules
+    from kassenbuch.sources.landed import landed_records
+
+    rules_df = read_table(spark, tables, "project_rules")
+    recs = landed_records(read_table(spark, tables, "statement_rows"))
+    compiled = matched_landed(recs, AliasRules.load(rules_df))
+    joined = matched_landed(recs, AliasRules.load(rules_df, max_inline=0))
+    a = sorted((r.file_id, r.line_no, tuple(r.candidates)) for r in compiled.select("file_id", "line_no", "candidates").collect())
+    b = sorted((r.file_id, r.line_no, tuple(r.candidates)) for r in joined.select("file_id", "line_no", "candidates").collect())
+    assert a == b and any(c for _, _, c in a)
