@@ -239,6 +239,15 @@ def typed_record(r: Column, fmt: StatementFormat = DEFAULT_FORMAT) -> dict[str,
     }
 
 
+def keep_uploads(judged: DataFrame, keep: Column) -> DataFrame:
+    """The judged uploads where ``keep`` holds.
+
+    The condition is applied through a generator: a plain filter would be pushed below the
+    verdict projection and evaluate every upload's verdict twice.
+    """
+    return judged.withColumn("_keep", F.explode(F.when(keep, F.array(F.lit(True))))).drop("_keep")
+
+
 def explode_records(judged: DataFrame, keep: Column, extra: list[str] | None = None) -> DataFrame:
     """One row per record of the uploads where ``keep`` holds: ``file_id`` + ``extra`` + ``r``.
 
@@ -316,6 +325,6 @@ LEDGER_COLUMNS = ["booking_date", "amount", "memo", "project"]
 
 
 def rejected_of(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select(
+    return keep_uploads(judged, F.col("reason").isNotNull()).select(
         "file_id", "account_id", "file_name", "reason"
     )

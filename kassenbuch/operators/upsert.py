@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassenbuch.operators.uploads import tagged_of
+from kassenbuch.operators.uploads import keep_uploads, tagged_of
 from kassenbuch.session import fresh_path
 
 STATEMENT_KEY = ["account_id", "file_name"]
@@ -38,7 +38,7 @@ def _latest(uploads: DataFrame) -> DataFrame:
 
 def current_statement_ledger(judged: DataFrame) -> DataFrame:
     """Ledger rows of the winning accepted upload of every (account, file name)."""
-    accepted = judged.where(F.col("reason").isNull()).select(
+    accepted = keep_uploads(judged, F.col("reason").isNull()).select(
         *STATEMENT_KEY, "file_id", "uploaded_at"
     )
     winners = _latest(accepted)
@@ -57,7 +57,9 @@ def apply_uploads(current: DataFrame | None, judged: DataFrame, target: str | No
     """
     spark = judged.sparkSession
     batch = _ledger_rows(judged).select(*UPSERT_COLUMNS, "uploaded_at")
-    accepted = judged.where(F.col("reason").isNull()).select(*STATEMENT_KEY, "file_id", "uploaded_at")
+    accepted = keep_uploads(judged, F.col("reason").isNull()).select(
+        *STATEMENT_KEY, "file_id", "uploaded_at"
+    )
     candidates = accepted
     merged = batch
     if current is not None:

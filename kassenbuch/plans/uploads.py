@@ -22,6 +22,7 @@ from kassenbuch.operators.uploads import (
     LEDGER_COLUMNS,
     bound_of,
     judge_uploads,
+    keep_uploads,
     lines_of,
     records_of,
     rejected_of,
@@ -64,7 +65,7 @@ def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads per distinct header text and whether that layout binds every column."""
     judged = judge_uploads(_uploads(spark, tables_dir), None)
     return (
-        judged.where(F.col("header").isNotNull())
+        keep_uploads(judged, F.col("header").isNotNull())
         .groupBy("header")
         .agg(F.count("*").alias("uploads"), F.bool_and("binds_all").alias("binds_all"))
     )
