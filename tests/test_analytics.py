@@ -254,3 +254,28 @@ def test_ngram_path_equals_compiled_path_on_statements(spark, tables):
     a = sorted((r.file_id, r.line_no, tuple(r.candidates)) for r in compiled.select("file_id", "line_no", "candidates").collect())
     b = sorted((r.file_id, r.line_no, tuple(r.candidates)) for r in joined.select("file_id", "line_no", "candidates").collect())
     assert a == b and any(c for _, _, c in a)
+
+
+def test_results_do_not_depend_on_partitioning_or_order(spark, tables):
+    from kassenbuch.operators.landed import landed_ledger_detail, ledger_view
+    from kassenbuch.operators.matching import AliasRules
+    from kassenbuch.operators.uploads import judge_uploads, tagged_of
+
+    rules_df = read_table(spark, tables, "project_rules")
+    rules = AliasRules.load(rules_df)
+    reversed_rules = AliasRules.load(rules_df.orderBy(F.col("rule_id").desc()).repartition(3))
+    rows = read_table(spark, tables, "statement_rows")
+
+    def ledger(df, r):
+        return sorted(tuple(x) for x in ledger_view(landed_ledger_detail(df, r)).collect())
+
+    base = ledger(rows, rules)
+    assert ledger(rows.repartition(1), rules) == base
+    assert ledger(rows.repartition(11, "amount").orderBy(F.rand(5)), reversed_rules) == base
+
+    files = read_table(spark, tables, "statement_files")
+
+    def upload_ledger(df):
+        return sorted(tuple(x) for x in tagged_of(judge_uploads(df, rules)).collect())
+
+    assert upload_ledger(files.repartition(5).orderBy(F.col("uploaded_at").desc())) == upload_ledger(files)
