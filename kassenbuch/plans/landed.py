@@ -19,9 +19,10 @@ from kassenbuch.operators.landed import (
     matched_landed,
     typed_landed,
 )
+from kassenbuch.operators import cashflows as CF
 from kassenbuch.operators.labels import resolved_labels
 from kassenbuch.operators.matching import AliasRules, hits_col, ngram_hits, rule_keys, with_match_keys
-from kassenbuch.operators.report import TOTAL_TYPE, cash_flow_aggs, returns_report
+from kassenbuch.operators.report import TOTAL_TYPE, returns_report
 from kassenbuch.operators.sequence import with_previous
 from kassenbuch.sources.landed import RECORD_KEY, landed_records
 from kassenbuch.sources.tables import read_statement_table, read_table
@@ -262,151 +263,57 @@ def landed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_project_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and project: the return report, with the account holder."""
-    report = returns_report(landed_ledger(spark, tables_dir), ["account_id", "project"])
-    accounts = read_table(spark, tables_dir, "accounts").select("account_id", "holder")
-    return report.join(accounts, "account_id", "left").select(
-        "account_id", "holder", "project", "investment", "repayment", "net", "reconciled", "result_pct"
-    )
+    accounts = read_table(spark, tables_dir, "accounts")
+    return CF.account_project_report_of(landed_ledger(spark, tables_dir), accounts)
 
 
 def account_portfolio_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: invested, repaid and net over all its projects, and the project count."""
-    ledger = landed_ledger(spark, tables_dir)
-    totals = ledger.groupBy("account_id").agg(
-        *cash_flow_aggs("amount"), F.count_distinct("project").alias("projects")
-    )
-    accounts = read_table(spark, tables_dir, "accounts").select("account_id", "holder", "currency")
-    return totals.join(accounts, "account_id", "left").select(
-        "account_id", "holder", "currency", "investment", "repayment", "net", "projects"
-    )
+    accounts = read_table(spark, tables_dir, "accounts")
+    return CF.account_portfolio_totals_of(landed_ledger(spark, tables_dir), accounts)
 
 
 def account_yearly_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and booking year: money invested in and received from projects."""
-    ledger = landed_ledger(spark, tables_dir).where(F.col("booking_date").isNotNull())
-    a = F.col("amount")
-    return ledger.groupBy("account_id", F.year("booking_date").alias("year")).agg(
-        F.coalesce(-F.sum(F.when(a < 0, a)), F.lit(0)).cast(TOTAL_TYPE).alias("invested"),
-        F.coalesce(F.sum(F.when(a >= 0, a)), F.lit(0)).cast(TOTAL_TYPE).alias("received"),
-        F.count_distinct("project").alias("projects"),
-        F.count("*").alias("records"),
-    )
+    return CF.account_yearly_flows_of(landed_ledger(spark, tables_dir))
 
 
 def counterparty_project_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which counterparty keys pay or receive money for which project, with shares."""
     detail = landed_ledger_detail(_rows(spark, tables_dir), _rules(spark, tables_dir))
-    per = detail.groupBy("counterparty_key", "project").agg(
-        F.count("*").alias("records"),
-        F.coalesce(F.sum("amount_value"), F.lit(0)).cast(TOTAL_TYPE).alias("amount_total"),
-    )
-    per_key = per.groupBy("counterparty_key").agg(F.sum("records").alias("_key_records"))
-    return per.join(per_key, "counterparty_key").select(
-        "counterparty_key",
-        "project",
-        "records",
-        "amount_total",
-        (F.col("records") / F.col("_key_records")).cast("double").alias("share"),
+    return CF.counterparty_project_map_of(
+        detail.select("counterparty_key", "project", F.col("amount_value").alias("amount"))
     )
 
 
 def monthly_project_cashflows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project and booking month: invested, repaid, net and record count."""
-    ledger = landed_ledger(spark, tables_dir)
-    return ledger.groupBy("project", month_start("booking_date").alias("month")).agg(
-        *cash_flow_aggs("amount"), F.count("*").alias("records")
-    )
-
-
-def _daily_net(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per project and day: the day's net flow and the running net up to that day.
-
-    Rows are first summed per (project, day); the running sum then windows over at most
-    one row per calendar day of each project, however many rows a project has.
-    """
-    ledger = landed_ledger(spark, tables_dir).where(
-        F.col("booking_date").isNotNull() & F.col("amount").isNotNull()
-    )
-    daily = ledger.groupBy("project", "booking_date").agg(
-        F.sum("amount").cast(TOTAL_TYPE).alias("day_net"),
-        F.min("amount").alias("_min_amount"),
-    )
-    w = Window.partitionBy("project").orderBy("booking_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return daily.withColumn("running_net", F.sum("day_net").over(w).cast(TOTAL_TYPE))
+    return CF.monthly_project_cashflows_of(landed_ledger(spark, tables_dir))
 
 
 def cumulative_project_net(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project and booking day: the day's net flow and the running net position."""
-    return _daily_net(spark, tables_dir).select("project", "booking_date", "day_net", "running_net")
+    return CF.cumulative_project_net_of(landed_ledger(spark, tables_dir))
 
 
 def project_payback_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project: first investment day and first day the running net is back at zero or more."""
-    daily = _daily_net(spark, tables_dir)
-    first = daily.groupBy("project").agg(
-        F.min(F.when(F.col("_min_amount") < 0, F.col("booking_date"))).alias("first_investment_date")
-    )
-    joined = daily.join(first, "project")
-    payback = joined.groupBy("project", "first_investment_date").agg(
-        F.min(
-            F.when(
-                (F.col("booking_date") >= F.col("first_investment_date"))
-                & (F.col("running_net") >= 0),
-                F.col("booking_date"),
-            )
-        ).alias("payback_date")
-    )
-    return payback.select(
-        "project",
-        "first_investment_date",
-        "payback_date",
-        F.datediff("payback_date", "first_investment_date").alias("days_to_payback"),
-    )
+    return CF.project_payback_date_of(landed_ledger(spark, tables_dir))
 
 
 def project_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project: first and last booking, records, accounts, files, investments, repayments."""
-    ledger = landed_ledger(spark, tables_dir)
-    a = F.col("amount")
-    return ledger.groupBy("project").agg(
-        F.min("booking_date").alias("first_booking"),
-        F.max("booking_date").alias("last_booking"),
-        F.count("*").alias("records"),
-        F.count_distinct("account_id").alias("accounts"),
-        F.count_distinct("file_id").alias("files"),
-        F.count(F.when(a < 0, 1)).alias("investments"),
-        F.count(F.when(a >= 0, 1)).alias("repayments"),
-    )
+    return CF.project_activity_span_of(landed_ledger(spark, tables_dir))
 
 
 def project_investor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project: investing and receiving accounts, total and largest single investment."""
-    ledger = landed_ledger(spark, tables_dir)
-    a = F.col("amount")
-    return ledger.groupBy("project").agg(
-        F.count_distinct(F.when(a < 0, F.col("account_id"))).alias("investors"),
-        F.count_distinct(F.when(a >= 0, F.col("account_id"))).alias("receivers"),
-        F.coalesce(-F.sum(F.when(a < 0, a)), F.lit(0)).cast(TOTAL_TYPE).alias("invested"),
-        (-F.min(F.when(a < 0, a))).cast("decimal(9,2)").alias("largest_investment"),
-    )
+    return CF.project_investor_counts_of(landed_ledger(spark, tables_dir))
 
 
 def top_projects_by_year(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Per booking year, the ``k`` projects that received the most invested money."""
-    ledger = landed_ledger(spark, tables_dir).where(
-        F.col("booking_date").isNotNull() & (F.col("amount") < 0)
-    )
-    per = ledger.groupBy(F.year("booking_date").alias("year"), "project").agg(
-        (-F.sum("amount")).cast(TOTAL_TYPE).alias("invested")
-    )
-    w = Window.partitionBy("year").orderBy(F.col("invested").desc(), F.col("project").asc())
-    return (
-        per.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("year", "rank", "project", "invested")
-    )
+    return CF.top_projects_by_year_of(landed_ledger(spark, tables_dir), k)
 
 
 def top_unmatched_counterparties(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

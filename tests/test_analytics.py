@@ -279,3 +279,17 @@ def test_results_do_not_depend_on_partitioning_or_order(spark, tables):
         return sorted(tuple(x) for x in tagged_of(judge_uploads(df, rules)).collect())
 
     assert upload_ledger(files.repartition(5).orderBy(F.col("uploaded_at").desc())) == upload_ledger(files)
+
+
+def test_analytics_on_a_published_ledger(spark, tables, workdir):
+    from kassenbuch.operators import cashflows as CF
+
+    published = exports.publish_landed_ledger(spark, tables, os.path.join(workdir, "ledger"))
+    for of, job in [
+        (CF.monthly_project_cashflows_of, landed.monthly_project_cashflows),
+        (CF.project_payback_date_of, landed.project_payback_date),
+        (CF.top_projects_by_year_of, landed.top_projects_by_year),
+    ]:
+        assert sorted(tuple(r) for r in of(published).collect()) == sorted(
+            tuple(r) for r in job(spark, tables).collect()
+        )
