@@ -290,6 +290,6 @@ def test_analytics_on_a_published_ledger(spark, tables, workdir):
         (CF.project_payback_date_of, landed.project_payback_date),
         (CF.top_projects_by_year_of, landed.top_projects_by_year),
     ]:
-        assert sorted(tuple(r) for r in of(published).collect()) == sorted(
-            tuple(r) for r in job(spark, tables).collect()
+        assert sorted((tuple(r) for r in of(published).collect()), key=repr) == sorted(
+            (tuple(r) for r in job(spark, tables).collect()), key=repr
         )
