@@ -17,7 +17,6 @@ class StatementFormat:
     skip_lines: int = 13
     date_pattern: str = "dd.MM.yyyy"
     money_type: str = "decimal(9,2)"
-    total_type: str = "decimal(19,2)"
     # Header names of the bank export, matched case-insensitively; the currency column
     # name appears twice, at zero-based positions 6 (balance) and 8 (amount).
     booking_date: str = "Buchung"
