@@ -9,6 +9,8 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.report import returns_report
 from kassenbuch.operators.uploads import bound_of, judge_uploads, lines_of, records_of, rejected_of, tagged_of, typed_of
@@ -212,3 +214,35 @@ def test_command_line_ledger(spark, workdir):
     out = os.path.join(workdir, "out.csv")
     assert main(["ledger", "--input", os.path.join(src, "*.csv"), "--rules", rules, "--output", out]) == 0
     assert sorted(open(out, encoding="utf-8").read().splitlines()) == sorted(GOLDEN_CSV.splitlines())
+
+
+def test_line_break_inside_quoted_memo_is_malformed(spark, rules):
+    broken = GOLDEN[4].replace('""final""', '""fin\nal""')
+    judged = judge_uploads(uploads(spark, [export([HEADER, broken])]), rules)
+    assert judged.first().reason == "malformed_record"
+
+
+def test_three_files_under_one_glob(spark, workdir):
+    src = os.path.join(workdir, "in3")
+    os.makedirs(src)
+    for i, part in enumerate([GOLDEN[:2], GOLDEN[2:5], GOLDEN[5:]]):
+        with open(os.path.join(src, f"s{i}.csv"), "wb") as f:
+            f.write(export([HEADER] + part, end="\r\n" if i == 1 else "\n"))
+    rules = spark.createDataFrame(RULES, "project string, alias string")
+    ledger, rejected = run_investment_ledger(
+        spark, os.path.join(src, "s*.csv"), rules, os.path.join(workdir, "parts"), single_file=False
+    )
+    assert sorted((tuple(r) for r in ledger.collect()), key=repr) == sorted(GOLDEN_LEDGER, key=repr)
+    assert rejected.count() == 0
+
+
+def test_zero_amount_is_repayment_and_totals_stay_exact(spark):
+    ledger = spark.createDataFrame(
+        [("P", "0.00"), ("P", "-9999999.99"), ("P", "-9999999.99"), ("Q", "5.00")],
+        "project string, amount string",
+    ).select("project", F.col("amount").cast("decimal(9,2)").alias("amount"))
+    exact = {r.project: r for r in returns_report(ledger, ["project"]).collect()}
+    assert exact["P"].investment == Decimal("-19999999.98") and exact["P"].repayment == Decimal("0.00")
+    assert exact["P"].result_pct == Decimal("-100.00") and exact["Q"].investment == Decimal("0.00")
+    narrow = {r.project: r for r in returns_report(ledger, ["project"], "decimal(9,2)").collect()}
+    assert narrow["P"].investment is None and narrow["P"].reconciled is None
