@@ -30,6 +30,7 @@ FIELD_AFTER_SEPARATOR = ";(" + FIELD + ")"
 LINE_END = r"\r\n|\r|\n"
 BLANK = r"^\s*$"
 
+# Rejection reasons of an upload, in the order they are checked.
 REASONS = ("no_header", "missing_column", "malformed_record", "bad_money", "ambiguous_match")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.report import returns_report
-from kassenbuch.operators.uploads import bound_of, judge_uploads, lines_of, records_of, rejected_of, tagged_of, typed_of
+from kassenbuch.operators.uploads import REASONS, bound_of, judge_uploads, lines_of, records_of, rejected_of, tagged_of, typed_of
 from kassenbuch.plans.uploads import run_investment_ledger
 
 HEADER = "Buchung;Valuta;Auftraggeber/Empfänger;Buchungstext;Verwendungszweck;Saldo;Währung;Betrag;Währung"
@@ -150,6 +150,7 @@ def test_rejections(spark, rules, body, reason):
     r = judged.first()
     assert r.reason == reason
     if reason is not None:
+        assert reason in REASONS
         assert tagged_of(judged).count() == 0
         assert [x.reason for x in rejected_of(judged).collect()] == [reason]
 
