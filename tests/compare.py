@@ -28,7 +28,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, decimal.Decimal):
-        return ("d", str(v.quantize(decimal.Decimal("0.01")) if v == v.to_integral() or True else v))
+        return ("d", format(v.normalize(), "f"))
     if isinstance(v, float):
         return ("f", round(v, 9)) if not math.isnan(v) else ("f", "nan")
     if isinstance(v, bool):
