@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exactly two digits, a dot, two digits, a dot and four digits.
-_DOTTED = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
+# Exactly two digits, a dot, two digits, a dot and four digits (\z: nothing may follow,
+# not even a line end).
+_DOTTED = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

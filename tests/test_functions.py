@@ -33,7 +33,7 @@ def test_invalid_money(spark):
 DATES = [
     ("02.01.2024", "2024-01-02"), ("29.02.2024", "2024-02-29"), ("31.02.2024", None),
     ("2024-01-02", None), (None, None), ("1.2.2024", None), ("01.02.24", None),
-    (" 02.01.2024", None), ("02.01.2024 ", None),
+    (" 02.01.2024", None), ("02.01.2024 ", None), ("02.01.2024\n", None),
 ]
 
 
