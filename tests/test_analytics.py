@@ -293,3 +293,17 @@ def test_analytics_on_a_published_ledger(spark, tables, workdir):
         assert sorted((tuple(r) for r in of(published).collect()), key=repr) == sorted(
             (tuple(r) for r in job(spark, tables).collect()), key=repr
         )
+
+
+def test_published_reports_equal_report_jobs(spark, tables, workdir):
+    from kassenbuch.plans.reports import publish_landed_reports
+
+    written = publish_landed_reports(spark, tables, os.path.join(workdir, "reports"))
+    for name, df in written.items():
+        if name in ("landed_ledger", "landed_rejected"):
+            continue
+        job = getattr(landed, name)(spark, tables)
+        assert df.columns == job.columns, name
+        assert sorted((tuple(r) for r in df.collect()), key=repr) == sorted(
+            (tuple(r) for r in job.collect()), key=repr
+        ), name
