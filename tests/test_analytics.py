@@ -307,3 +307,14 @@ def test_published_reports_equal_report_jobs(spark, tables, workdir):
         assert sorted((tuple(r) for r in df.collect()), key=repr) == sorted(
             (tuple(r) for r in job.collect()), key=repr
         ), name
+
+
+def test_command_line_landed_reports(spark, tables, workdir):
+    from kassenbuch.__main__ import main
+
+    out = os.path.join(workdir, "cli-reports")
+    assert main(["landed-reports", "--tables", tables, "--output", out]) == 0
+    written = spark.read.parquet(os.path.join(out, "landed_report"))
+    assert sorted(tuple(r) for r in written.collect()) == sorted(
+        tuple(r) for r in landed.landed_report(spark, tables).collect()
+    )
