@@ -51,7 +51,7 @@ def approx_top_counterparties(
     """Counterparty keys held by at least ``share`` of all records with a key.
 
     Counts are exact (map-side combined per key); the threshold is a scalar subquery over
-    the same counts, so no row reaches the driver.
+    the same counts, so only that one total passes through the driver.
     """
     recs = landed_records(read_statement_table(spark, tables_dir, "statement_rows"))
     keyed = recs.select(match_key("counterparty").alias("counterparty_key")).where(
