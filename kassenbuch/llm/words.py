@@ -110,6 +110,11 @@ def word_hashes(
     return span_hashes((_FOLDED if fold else _CODES)[data], starts, ends), first
 
 
+def folded_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words that do not tell ASCII capitals from small letters."""
+    return span_hashes(_FOLDED[data], starts, ends)
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all windows of ``size`` consecutive words, across text borders too."""
     starts = np.arange(max(0, len(words) - size + 1))
