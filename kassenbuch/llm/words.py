@@ -115,6 +115,11 @@ def folded_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return span_hashes(_FOLDED[data], starts, ends)
 
 
+def exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words as they stand."""
+    return span_hashes(_CODES[data], starts, ends)
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all windows of ``size`` consecutive words, across text borders too."""
     starts = np.arange(max(0, len(words) - size + 1))
