@@ -25,6 +25,8 @@ LETTERS = (
 )
 # Words are runs of anything but ASCII white space.
 NOT_SPACE = ~((_BYTE == 0x20) | ((_BYTE >= 0x09) & (_BYTE <= 0x0D)))
+# Words are separated by single spaces only.
+BYTES_OF_WORDS = _BYTE != 0x20
 
 _SEED = np.random.Generator(np.random.PCG64(20240229))
 _CODES = _SEED.integers(0, 2**64, 256, dtype=np.uint64)
