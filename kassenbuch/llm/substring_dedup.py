@@ -68,19 +68,14 @@ def _lists(column: pa.Array, begin: int, end: int) -> list[np.ndarray]:
     return [np.sort(x.values.to_numpy().view(np.uint64)) if x.is_valid else none for x in column[begin:end]]
 
 
-def _shared(rows: DataFrame, only_later: bool) -> DataFrame:
-    """Per document the sorted hashes of ``rows (hash, doc_id)`` that other documents hold.
+def _owners(rows: DataFrame) -> DataFrame:
+    """Hashes of ``rows (hash, doc_id)`` that several documents hold, with the smallest id.
 
-    With ``only_later`` those that a smaller id holds; otherwise also their first owner's.
-    Owners are counted before the shuffle, so a hash that most documents share costs no
-    more than any other, and the join may split it.
+    Rows are aggregated before the shuffle, so a hash that most documents share costs no
+    more than any other.
     """
     owners = rows.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    owners = owners.where("least < most").select("hash", "least")
-    found = rows.join(owners, "hash")
-    if only_later:
-        found = found.where("doc_id > least")
-    return found.groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
+    return owners.where("least < most").select("hash", "least")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -107,13 +102,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             parts.append((found, ids[begin + W.text_of_word(first)[at]]))
         return hashes(parts)
 
-    def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def windows(batch: pa.RecordBatch, near_to: str) -> pa.RecordBatch:
         ids, parts = batch.column("doc_id").to_numpy(zero_copy_only=False), []
         for begin, end, _, _, _, first, words in _slices(batch):
             at, found = _anchors(words, first, window)
             text = W.text_of_word(first)
             cuts = np.searchsorted(at, first)
-            shared = [_member(found[a:b], own) for a, b, own in zip(cuts[:-1], cuts[1:], _lists(batch.column("hashes"), begin, end))]
+            shared = [_member(found[a:b], own) for a, b, own in zip(cuts[:-1], cuts[1:], _lists(batch.column(near_to), begin, end))]
             near = _windows_near(at[np.concatenate(shared)], words, first, window)
             parts.append((W.span_hashes(words, near, near + window), ids[begin + text[near]]))
         return hashes(parts)
@@ -155,9 +150,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         )
 
     pair = "hash long, doc_id long"
-    shared = _shared(map_batches(docs.where("doc_id is not null"), anchors, pair), only_later=False)
-    near = docs.join(shared, "doc_id", "left").where("hashes is not null")
-    repeated = _shared(map_batches(near, windows, pair), only_later=True)
+    named = map_batches(docs.where("doc_id is not null"), anchors, pair)
+    later = F.col("doc_id") > F.col("least")
+    shared = named.join(_owners(named), "hash").groupBy("doc_id").agg(
+        F.collect_set("hash").alias("shared"), F.collect_set(F.when(later, F.col("hash"))).alias("earlier")
+    )
+    # Both joins with the texts read one shuffle of them.
+    near = docs.join(shared, "doc_id", "left")
+    owners = _owners(map_batches(near, lambda b: windows(b, "shared"), pair))
+    asked = map_batches(near, lambda b: windows(b, "earlier"), pair)
+    repeated = asked.join(owners, "hash").where(later).groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
     return map_batches(
         docs.join(repeated, "doc_id", "left"), keep, "doc_id long, n_words long, n_removed long, text string"
     )
