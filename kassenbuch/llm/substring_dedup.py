@@ -68,14 +68,13 @@ def _lists(column: pa.Array, begin: int, end: int) -> list[np.ndarray]:
     return [np.sort(x.values.to_numpy().view(np.uint64)) if x.is_valid else none for x in column[begin:end]]
 
 
-def _owners(rows: DataFrame) -> DataFrame:
-    """Hashes of ``rows (hash, doc_id)`` that several documents hold, with the smallest id.
+def _first_owners(rows: DataFrame, *also) -> DataFrame:
+    """The smallest id that holds each hash of ``rows (hash, doc_id)``.
 
     Rows are aggregated before the shuffle, so a hash that most documents share costs no
     more than any other.
     """
-    owners = rows.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    return owners.where("least < most").select("hash", "least")
+    return rows.groupBy("hash").agg(F.min("doc_id").alias("least"), *also)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -152,12 +151,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     pair = "hash long, doc_id long"
     named = map_batches(docs.where("doc_id is not null"), anchors, pair)
     later = F.col("doc_id") > F.col("least")
-    shared = named.join(_owners(named), "hash").groupBy("doc_id").agg(
+    common = _first_owners(named, F.count("*").alias("n")).where("n > 1")
+    shared = named.join(common, "hash").groupBy("doc_id").agg(
         F.collect_set("hash").alias("shared"), F.collect_set(F.when(later, F.col("hash"))).alias("earlier")
     )
     # Both joins with the texts read one shuffle of them.
     near = docs.join(shared, "doc_id", "left")
-    owners = _owners(map_batches(near, lambda b: windows(b, "shared"), pair))
+    owners = _first_owners(map_batches(near, lambda b: windows(b, "shared"), pair))
     asked = map_batches(near, lambda b: windows(b, "earlier"), pair)
     repeated = asked.join(owners, "hash").where(later).groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
     return map_batches(
