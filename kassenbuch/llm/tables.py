@@ -6,6 +6,10 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Rows of a few numbers each that may be sent to every task (some 50 MB).
+MAX_SENT_ROWS = 1_000_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +28,11 @@ def map_batches(
                 yield out
 
     return df.mapInArrow(run, schema)
+
+
+def sent_if_small(written: DataFrame) -> DataFrame:
+    """A written table of narrow rows, marked for broadcast if it is small enough.
+
+    A larger one is left to the planner, which shuffles both sides of the join.
+    """
+    return F.broadcast(written) if written.count() <= MAX_SENT_ROWS else written
