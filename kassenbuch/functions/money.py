@@ -35,4 +35,10 @@ def parse_money(c: Column | str, money_type: str = "decimal(9,2)") -> Column:
     """
     c = _col(c)
     number = F.translate(F.regexp_extract(c, LEADING_NUMBER, 0), ",.", ".")
-    return F.when(money_text_valid(c), number.try_cast(money_type))
+    # A value of zero, or one far below the last decimal, whatever its power of ten says.
+    whole = F.length(F.translate(F.regexp_extract(c, r"^-?([0-9.]*)", 1), ".", ""))
+    power = F.regexp_extract(number, r"E-0*([0-9]+)$", 1)
+    tiny = (F.length(power) > 9) | (power.try_cast("int") - whole > 40)
+    zero = ~F.split_part(number, F.lit("E"), F.lit(1)).rlike("[1-9]") | F.coalesce(tiny, F.lit(False))
+    value = F.when(zero, F.lit("0").cast(money_type)).otherwise(number.try_cast(money_type))
+    return F.when(money_text_valid(c), value)

@@ -6,16 +6,18 @@ separately. A record's candidates are the distinct projects with a hit, sorted b
 point. Zero candidates drop a record from the ledger, one tags it, two or more make its
 whole file fail.
 
-Rule tables are small user data. Up to ``MAX_INLINE_RULES`` distinct keys are compiled
-into one generated expression that every task evaluates on its own rows: records are
-never shuffled or multiplied for matching. Larger rule tables take an exact equi-join on
-short substrings (``ngram_hits``) instead, which shuffles but scales with the rule count.
+Up to ``MAX_INLINE_RULES`` distinct keys are compiled into one generated expression that
+every task evaluates on its own rows. Larger rule tables match landed records by an exact
+equi-join on short substrings (``ngram_hits``). Records that are still inside their upload
+are tested against one array of all rules, whatever its length, because an upload is
+judged as a whole.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -57,7 +59,7 @@ def rule_keys(rules: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+@dataclass
 class AliasRules:
     """Validated rule keys; ``inline`` holds them when their number is within the bound."""
 
@@ -83,6 +85,13 @@ class AliasRules:
             return cls(keys, None)
         return cls(keys, tuple(sorted((r["project"], r["match_key"]) for r in rows)))
 
+    @cached_property
+    def as_array(self) -> Column:
+        """All rule keys as one constant ``ARRAY<STRUCT<project, match_key>>``."""
+        rows = [{"project": r["project"], "match_key": r["match_key"]} for r in self.keys.toLocalIterator()]
+        text = json.dumps(sorted(rows, key=lambda r: (r["project"], r["match_key"])))
+        return F.from_json(F.lit(text), "array<struct<project:string,match_key:string>>")
+
     def broadcast_if_bounded(self, df: DataFrame) -> DataFrame:
         """Broadcast a table derived from the rules (at most one row per rule key) when
         the rule table is proven small; otherwise leave the join strategy to the planner."""
@@ -96,9 +105,13 @@ class AliasRules:
 
 
 def candidates_col(rules: AliasRules, cp_key: Column, memo_key: Column) -> Column:
-    """ARRAY<STRING> of distinct candidate projects, sorted ascending (inline rules)."""
+    """ARRAY<STRING> of distinct candidate projects, sorted ascending."""
     if rules.inline is None:
-        raise ValueError("rule table too large to inline; use ngram_candidates")
+        hits = F.filter(
+            rules.as_array,
+            lambda r: cp_key.contains(r["match_key"]) | memo_key.contains(r["match_key"]),
+        )
+        return F.array_sort(F.array_distinct(F.transform(hits, lambda r: r["project"])))
     items = []
     for project, keys in rules.by_project():
         hit = reduce(or_, [cp_key.contains(k) | memo_key.contains(k) for k in keys])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassenbuch.session import materialize
+
 CHUNK_ROWS = 4096
 
 
@@ -52,8 +54,10 @@ def rank_in_groups(
     rows, however large a group is. ``order`` must make the order total.
     """
     spark = df.sparkSession
+    # Written once: sampled range bounds, and so partition numbers, may differ between reads.
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(ranged, "ranked-rows")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys, "_pid").orderBy(*order))
     )

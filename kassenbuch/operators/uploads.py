@@ -28,7 +28,7 @@ FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
 WELL_FORMED = "^" + FIELD + "(?:;" + FIELD + ")*+$"
 FIELD_AFTER_SEPARATOR = ";(" + FIELD + ")"
 LINE_END = r"\r\n|\r|\n"
-BLANK = r"^\s*$"
+BLANK = r"\A\s*\z"
 
 # Rejection reasons of an upload, in the order they are checked.
 REASONS = ("no_header", "missing_column", "malformed_record", "bad_money", "ambiguous_match")
@@ -40,7 +40,7 @@ def split_fields(line: Column) -> Column:
 
     def value(f: Column) -> Column:
         unquoted = F.when(
-            f.startswith('"'), F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')
+            f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
         ).otherwise(f)
         return F.nullif(unquoted, F.lit(""))
 

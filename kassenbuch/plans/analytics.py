@@ -21,11 +21,12 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per account, an estimate of its distinct counterparty keys (HyperLogLog++, 2 % rsd)."""
+    """Per account, an estimate of its distinct counterparty keys (a HyperLogLog sketch
+    of 4096 registers, exact for small counts)."""
     recs = landed_records(read_statement_table(spark, tables_dir, "statement_rows"))
     key = match_key("counterparty")
     return recs.groupBy("account_id").agg(
-        F.approx_count_distinct(F.when(key != "", key), rsd=0.02).alias("counterparties")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(key != "", key), 12)), F.lit(0)).alias("counterparties")
     )
 
 

@@ -35,9 +35,9 @@ def write_single_csv(
         raise FileExistsError(f"{target} exists; pass overwrite=True to replace it")
     token = jvm.java.util.UUID.randomUUID().toString()
     staging = hpath(path.getParent(), f".{path.getName()}.staging-{token}")
-    ordered = df.orderBy(*order_by).select(*columns)
+    ordered = df.repartition(1).sortWithinPartitions(*order_by).select(*columns)
     try:
-        ordered.coalesce(1).write.options(**CSV_OPTIONS).csv(staging.toString())
+        ordered.write.options(**CSV_OPTIONS).csv(staging.toString())
         parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file, found {len(parts)}")
