@@ -95,14 +95,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.record_batch({"hash": found[0].view(np.int64), "doc_id": found[1]})
 
     def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, parts = batch.column("doc_id").to_numpy(zero_copy_only=False), []
+        ids, parts = batch.column("doc_id").fill_null(0).to_numpy(), []
         for begin, _, _, _, _, first, words in _slices(batch):
             at, found = _anchors(words, first, window)
             parts.append((found, ids[begin + W.text_of_word(first)[at]]))
         return hashes(parts)
 
     def windows(batch: pa.RecordBatch, near_to: str) -> pa.RecordBatch:
-        ids, parts = batch.column("doc_id").to_numpy(zero_copy_only=False), []
+        ids, parts = batch.column("doc_id").fill_null(0).to_numpy(), []
         for begin, end, _, _, _, first, words in _slices(batch):
             at, found = _anchors(words, first, window)
             text = W.text_of_word(first)
