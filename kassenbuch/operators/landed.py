@@ -68,20 +68,52 @@ def landed_rejected_files(rows: DataFrame, rules: AliasRules) -> DataFrame:
     )
 
 
-def landed_ledger_detail(rows: DataFrame, rules: AliasRules, rejected: DataFrame | None = None) -> DataFrame:
-    """Ledger rows of kept landed files with their typed and key columns.
+def notable_records(rows: DataFrame, rules: AliasRules) -> DataFrame:
+    """The landed records that decide the ledger: those with a candidate or invalid money.
 
-    One row per record with exactly one candidate in a file that is not rejected.
-    ``rejected`` (``file_id`` column) is computed and materialised when not given, so its
-    join strategy follows its real size.
+    Rows are typed and matched in one scan. Most of them match nothing and are dropped
+    before any shuffle; the rest is reduced to the ledger's columns, freed of copies and
+    written, so rejections and ledger rows both come from the same small table.
     """
-    if rejected is None:
-        rejected = materialize(landed_rejected_files(rows, rules), "landed-rejected")
-    records = matched_landed(landed_records(rows), rules)
-    kept = records.join(rejected.select("file_id"), "file_id", "left_anti")
-    return kept.where(F.size("candidates") == 1).withColumn(
-        "project", F.element_at("candidates", 1)
+    m = matched_landed(rows, rules).select(
+        *RECORD_KEY,
+        "account_id",
+        "booking_day",
+        "amount_value",
+        "memo",
+        "counterparty_key",
+        "candidates",
+        (~(F.col("balance_valid") & F.col("amount_valid"))).alias("bad_money"),
     )
+    notable = m.where(F.col("bad_money") | (F.size("candidates") > 0))
+    return materialize(landed_records(notable), "landed-notable")
+
+
+def rejected_of_notable(notable: DataFrame) -> DataFrame:
+    """Rejected files among ``notable_records``: ``file_id, account_id, reason``."""
+    files = notable.groupBy("file_id").agg(
+        F.min("account_id").alias("account_id"),
+        F.max("bad_money").alias("bad_money"),
+        F.max(F.size("candidates") >= 2).alias("ambiguous"),
+    )
+    return files.where("bad_money or ambiguous").select(
+        "file_id",
+        "account_id",
+        F.when(F.col("bad_money"), "bad_money").otherwise("ambiguous_match").alias("reason"),
+    )
+
+
+def ledger_of_notable(notable: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Records with exactly one candidate, named ``project``, of files not in ``rejected``."""
+    tagged = notable.where(F.size("candidates") == 1)
+    kept = tagged.join(rejected.select("file_id"), "file_id", "left_anti")
+    return kept.withColumn("project", F.element_at("candidates", 1))
+
+
+def landed_ledger_detail(rows: DataFrame, rules: AliasRules) -> DataFrame:
+    """Ledger rows of the accepted landed files with their typed columns and counterparty key."""
+    notable = notable_records(rows, rules)
+    return ledger_of_notable(notable, rejected_of_notable(notable))
 
 
 LEDGER_COLUMNS = ["file_id", "line_no", "account_id", "booking_date", "amount", "memo", "project"]

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassenbuch.functions import month_start
-from kassenbuch.operators.landed import landed_ledger_detail, landed_rejected_files, ledger_view, typed_landed
+from kassenbuch.operators.landed import (
+    landed_ledger_detail,
+    ledger_of_notable,
+    ledger_view,
+    notable_records,
+    rejected_of_notable,
+    typed_landed,
+)
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.session import fresh_path
 from kassenbuch.sinks.csv_file import CSV_OPTIONS, write_single_csv
@@ -51,9 +58,10 @@ def publish_landed_ledger(
     rules = AliasRules.load(read_table(spark, tables_dir, "project_rules"))
     target = target or fresh_path(spark, "landed-ledger")
     rejected_target = rejected_target or target.rstrip("/") + "_rejected"
-    landed_rejected_files(rows, rules).write.mode("overwrite").parquet(rejected_target)
+    notable = notable_records(rows, rules)
+    rejected_of_notable(notable).write.mode("overwrite").parquet(rejected_target)
     rejected = spark.read.parquet(rejected_target)
-    ledger = ledger_view(landed_ledger_detail(rows, rules, rejected))
+    ledger = ledger_view(ledger_of_notable(notable, rejected))
     ledger.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -116,8 +124,8 @@ def load_typed_transactions(
         "amount_currency",
         month_start(F.col("booking_day")).alias("booking_month"),
     )
-    # No repartition by month: one busy month would land in one task. Each task writes
-    # the months it holds; Spark sorts by the partition column within the task.
+    # Rows of a month meet in few tasks, so few files are written; busy months are split.
+    out = out.hint("rebalance", "booking_month")
     out.write.mode("overwrite").partitionBy("booking_month").parquet(target)
     return spark.read.parquet(target).select(*TYPED_LOAD_COLUMNS), rejected
 

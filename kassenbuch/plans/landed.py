@@ -377,18 +377,19 @@ def rule_precision_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record keys delivered more than once, how often, and whether all copies are equal."""
     rows = _rows(spark, tables_dir)
-    every = [c for c in rows.columns]
+    # Only keys and a hash of each row are shuffled, and copies collapse before that. A hash
+    # skips nulls, so it also takes in which columns are null.
+    row_hash = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
+    copies = rows.select(*RECORD_KEY, "account_id", row_hash.alias("_hash"))
     return (
-        rows.groupBy(*RECORD_KEY)
+        copies.groupBy(*RECORD_KEY)
         .agg(
             F.count("*").alias("deliveries"),
-            F.count_distinct(F.struct(*every)).alias("_variants"),
+            (F.min("_hash") == F.max("_hash")).alias("identical"),
             F.min("account_id").alias("account_id"),
         )
         .where(F.col("deliveries") >= 2)
-        .select(
-            *RECORD_KEY, "account_id", "deliveries", (F.col("_variants") == 1).alias("identical")
-        )
+        .select(*RECORD_KEY, "account_id", "deliveries", "identical")
     )
 
 
@@ -432,22 +433,41 @@ def balance_continuity_breaks(spark: SparkSession, tables_dir: str) -> DataFrame
 def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed file: size, booking period, balances and ledger status.
 
-    A single grouping over the raw rows: copies do not change minima, maxima or the
-    distinct line count, so no separate de-duplication pass is needed.
+    Copies are counted per record first; a file's records are then plain sums, without
+    distinct counts, and a very large file is spread by its lines.
     """
     m = matched_landed(_rows(spark, tables_dir), _rules(spark, tables_dir))
-    summary = m.groupBy("file_id").agg(
+    m = m.select(
+        *RECORD_KEY,
+        "account_id",
+        "landed_at",
+        "booking_day",
+        F.struct("balance_value", "amount_value").alias("_money"),
+        (~(F.col("balance_valid") & F.col("amount_valid"))).alias("_bad"),
+        F.size("candidates").alias("_hits"),
+    )
+    records = m.groupBy(*RECORD_KEY).agg(
+        F.count("*").alias("_copies"),
         F.min("account_id").alias("account_id"),
         F.min("landed_at").alias("landed_at"),
-        F.count_distinct("line_no").alias("records"),
-        F.count("*").alias("delivered_rows"),
-        F.min("booking_day").alias("first_booking"),
-        F.max("booking_day").alias("last_booking"),
-        F.min_by(F.struct("balance_value", "amount_value"), "line_no").alias("_first"),
-        F.max_by("balance_value", "line_no").alias("closing_balance"),
-        F.max(~(F.col("balance_valid") & F.col("amount_valid"))).alias("_bad"),
-        F.max(F.size("candidates") >= 2).alias("_amb"),
-        F.count_distinct(F.when(F.size("candidates") == 1, F.col("line_no"))).alias("tagged"),
+        F.min("booking_day").alias("_from"),
+        F.max("booking_day").alias("_to"),
+        F.min("_money").alias("_money"),
+        F.max("_bad").alias("_bad"),
+        F.max("_hits").alias("_hits"),
+    )
+    summary = records.groupBy("file_id").agg(
+        F.min("account_id").alias("account_id"),
+        F.min("landed_at").alias("landed_at"),
+        F.count("line_no").alias("records"),
+        F.sum("_copies").alias("delivered_rows"),
+        F.min("_from").alias("first_booking"),
+        F.max("_to").alias("last_booking"),
+        F.min_by("_money", "line_no").alias("_first"),
+        F.max_by("_money.balance_value", "line_no").alias("closing_balance"),
+        F.max("_bad").alias("_bad"),
+        F.max(F.col("_hits") >= 2).alias("_amb"),
+        F.count(F.when(F.col("_hits") == 1, F.col("line_no"))).alias("tagged"),
     )
     return summary.select(
         "file_id",
