@@ -2,15 +2,20 @@
 
 Banks let users export the same period again; a later upload of an account under the
 same file name replaces the earlier one. Rejected uploads change nothing.
+
+The ledger table only grows: each batch of uploads appends its ledger rows, and for every
+accepted upload one marker row without a line number, so an upload without ledger rows
+counts too. Reading the table picks the upload that counts for each statement name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassenbuch.operators.uploads import keep_uploads, tagged_of
-from kassenbuch.session import fresh_path
+from kassenbuch.format import DEFAULT_FORMAT, StatementFormat
+from kassenbuch.operators.uploads import typed_record
+from kassenbuch.sources.tables import read_written
 
 STATEMENT_KEY = ["account_id", "file_name"]
 UPSERT_COLUMNS = [
@@ -23,54 +28,56 @@ UPSERT_COLUMNS = [
     "memo",
     "project",
 ]
+TABLE_SCHEMA = (
+    "account_id BIGINT, file_name STRING, file_id BIGINT, line_no INT, booking_date DATE, "
+    "amount DECIMAL(9,2), memo STRING, project STRING, uploaded_at TIMESTAMP_NTZ"
+)
 
 
-def _ledger_rows(judged: DataFrame) -> DataFrame:
-    return tagged_of(judged, extra=["account_id", "file_name", "uploaded_at"])
-
-
-def _latest(uploads: DataFrame) -> DataFrame:
-    """The winning ``file_id`` per statement key: latest ``uploaded_at``, then larger id."""
-    return uploads.groupBy(*STATEMENT_KEY).agg(
-        F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id")
+def _rows_and_markers(judged: DataFrame, fmt: StatementFormat) -> DataFrame:
+    """Marker and ledger rows of the accepted uploads, each upload judged once."""
+    tagged = F.filter("records", lambda r: F.size(r["candidates"]) == 1)
+    entries = F.when(F.col("reason").isNull(), F.concat(F.array(F.lit(None)), tagged))
+    exploded = judged.select(*STATEMENT_KEY, "file_id", "uploaded_at", F.explode(entries).alias("r"))
+    typed = typed_record(F.col("r"), fmt)
+    return exploded.select(
+        *STATEMENT_KEY,
+        "file_id",
+        F.col("r.line_no").alias("line_no"),
+        *[typed[c].alias(c) for c in ("booking_date", "amount", "memo")],
+        F.element_at("r.candidates", 1).alias("project"),
+        "uploaded_at",
     )
 
 
-def current_statement_ledger(judged: DataFrame) -> DataFrame:
-    """Ledger rows of the winning accepted upload of every (account, file name)."""
-    accepted = keep_uploads(judged, F.col("reason").isNull()).select(
-        *STATEMENT_KEY, "file_id", "uploaded_at"
-    )
-    winners = _latest(accepted)
-    rows = _ledger_rows(judged)
-    return rows.join(winners, [*STATEMENT_KEY, "file_id"], "left_semi").select(*UPSERT_COLUMNS)
+def apply_uploads(table: str, judged: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Merge a batch of judged uploads into the ledger table at the path ``table``.
 
+    The table is made by the first batch. Uploads that it already knows are left out, so
+    applying an upload again changes nothing, in whatever order uploads arrive. Returns the
+    current ledger.
+    """
+    spark = judged.sparkSession
+    known = read_written(spark, table, TABLE_SCHEMA).where("line_no is null").select("file_id")
+    new = _rows_and_markers(judged, fmt).join(known, "file_id", "left_anti")
+    new.write.mode("append").parquet(table)
+    return current_ledger(spark, table)
 
-def apply_uploads(current: DataFrame | None, judged: DataFrame, target: str | None = None) -> DataFrame:
-    """Merge a batch of judged uploads into the current ledger table and return the new one.
 
-    ``current`` carries ``UPSERT_COLUMNS`` plus ``uploaded_at``. Per statement key the
-    upload with the latest ``uploaded_at`` (then larger ``file_id``) among the table and
-    the batch's accepted uploads wins; applying the same batch again leaves the same
-    table. The new version is written to ``target`` (default: a fresh path below the
-    work root) and read back, so every version is immutable.
+def current_ledger(spark: SparkSession, table: str) -> DataFrame:
+    """Ledger rows of the upload that counts for every (account, file name).
+
+    That is the accepted upload with the latest ``uploaded_at``, then the larger ``file_id``.
     """
-    spark = judged.sparkSession
-    batch = _ledger_rows(judged).select(*UPSERT_COLUMNS, "uploaded_at")
-    accepted = keep_uploads(judged, F.col("reason").isNull()).select(
-        *STATEMENT_KEY, "file_id", "uploaded_at"
+    rows = read_written(spark, table, TABLE_SCHEMA)
+    counting = (
+        rows.where("line_no is null")
+        .groupBy(*STATEMENT_KEY)
+        .agg(F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id"))
     )
-    candidates = accepted
-    merged = batch
-    if current is not None:
-        candidates = candidates.unionByName(
-            current.select(*STATEMENT_KEY, "file_id", "uploaded_at").distinct()
-        )
-        merged = merged.unionByName(current.select(*UPSERT_COLUMNS, "uploaded_at"))
-    winners = _latest(candidates)
-    new = merged.join(winners, [*STATEMENT_KEY, "file_id"], "left_semi").dropDuplicates(
-        ["file_id", "line_no"]
+    # One upload has one account and name, so its id is enough to find its rows.
+    return (
+        rows.where("line_no is not null")
+        .join(counting.select("file_id"), "file_id", "left_semi")
+        .select(*UPSERT_COLUMNS)
     )
-    path = target or fresh_path(spark, "ledger-upsert")
-    new.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

@@ -17,7 +17,7 @@ from kassenbuch.operators.report import (
     with_return_pct,
 )
 from kassenbuch.operators.sequence import rank_in_groups
-from kassenbuch.operators.upsert import current_statement_ledger
+from kassenbuch.operators.upsert import apply_uploads
 from kassenbuch.operators.uploads import (
     LEDGER_COLUMNS,
     bound_of,
@@ -209,11 +209,15 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """One current ledger per statement name: per (account, file name) only the latest
-    accepted upload counts."""
+    accepted upload counts.
+
+    Merges the uploads into the ledger table at ``table`` (default: a fresh path below the
+    work root) and returns the current ledger.
+    """
     judged = judge_uploads(_uploads(spark, tables_dir), _rules(spark, tables_dir))
-    return current_statement_ledger(judged)
+    return apply_uploads(table or fresh_path(spark, "statement-ledger"), judged)
 
 
 # --- file-based entry point ---------------------------------------------------------------

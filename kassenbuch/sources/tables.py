@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,6 +15,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job keeps at ``path``; an empty one before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than the session's parallelism over that many tasks.
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.report import TOTAL_TYPE, cash_flow_aggs
 from kassenbuch.operators.uploads import judge_uploads, rejected_of, tagged_of
-from kassenbuch.streaming.common import UPLOAD_SCHEMA, read_arrivals, read_batches, run, write_batch
+from kassenbuch.sources.tables import read_written
+from kassenbuch.streaming.common import UPLOAD_SCHEMA, read_arrivals, run, write_batch
 
 LEDGER_SCHEMA = (
     "file_id BIGINT, uploaded_at TIMESTAMP_NTZ, booking_date DATE, amount DECIMAL(9,2), "
@@ -59,7 +60,7 @@ def ledger_stream(
 
 
 def read_stream_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return read_batches(spark, ledger_path, LEDGER_SCHEMA + ", batch_id BIGINT").drop("batch_id")
+    return read_written(spark, ledger_path, LEDGER_SCHEMA + ", batch_id BIGINT").drop("batch_id")
 
 
 def project_totals_stream(
@@ -95,4 +96,4 @@ def project_totals_stream(
 
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    return read_batches(spark, totals_path, TOTALS_SCHEMA)
+    return read_written(spark, totals_path, TOTALS_SCHEMA)

@@ -120,22 +120,48 @@ def test_typed_load_rerun_is_stable(spark, tables, workdir):
     assert len(keys) == len(set(keys))
 
 
-def test_upsert_applied_upload_by_upload(spark, tables):
+def test_upsert_applied_upload_by_upload(spark, tables, workdir):
     from kassenbuch.operators.matching import AliasRules
-    from kassenbuch.operators.upsert import UPSERT_COLUMNS, apply_uploads
+    from kassenbuch.operators.upsert import apply_uploads
     from kassenbuch.operators.uploads import judge_uploads
 
     rules = AliasRules.load(read_table(spark, tables, "project_rules"))
     files = read_table(spark, tables, "statement_files")
     ids = [r.file_id for r in files.orderBy("uploaded_at", "file_id").select("file_id").collect()]
-    current = None
-    for fid in ids:
-        judged = judge_uploads(files.where(F.col("file_id") == fid), rules)
-        current = apply_uploads(current, judged)
-    again = apply_uploads(current, judge_uploads(files.where(F.col("file_id") == ids[-1]), rules))
+    table = os.path.join(workdir, "ledger")
+    for part in (ids[::2], ids[1::2], ids[-1:], ids):
+        current = apply_uploads(table, judge_uploads(files.where(F.col("file_id").isin(part)), rules))
     want = sorted(tuple(r) for r in uploads.ledger_upsert(spark, tables).collect())
-    assert sorted(tuple(r) for r in current.select(*UPSERT_COLUMNS).collect()) == want
-    assert sorted(tuple(r) for r in again.select(*UPSERT_COLUMNS).collect()) == want
+    assert want and sorted(tuple(r) for r in current.collect()) == want
+
+
+def test_upsert_keeps_a_replacement_without_ledger_rows(spark, workdir):
+    """Invented uploads: B replaces A and has no project rows; A must not come back."""
+    import datetime as dt
+
+    from kassenbuch.operators.upsert import apply_uploads
+
+    record = (
+        "struct<line_no:int,booking_date:string,value_date:string,counterparty:string,posting_text:string,"
+        "memo:string,balance:string,balance_currency:string,amount:string,amount_currency:string,"
+        "candidates:array<string>>"
+    )
+    schema = (
+        "account_id long, file_name string, file_id long, uploaded_at timestamp_ntz, "
+        f"reason string, records array<{record}>"
+    )
+
+    def upload(file_id, day, candidates, reason=None):
+        line = (15, "01.02.2024", "01.02.2024", "x", "y", "Memo", "1,00", "EUR", "-5,00", "EUR", candidates)
+        return spark.createDataFrame([(1, "a.csv", file_id, dt.datetime(2024, 3, day), reason, [line])], schema)
+
+    table = os.path.join(workdir, "ledger")
+    a, b, rejected = upload(1, 1, ["Solar"]), upload(2, 2, []), upload(3, 3, ["Solar"], "bad_money")
+    assert [r.file_id for r in apply_uploads(table, a).collect()] == [1]
+    for batch in (b, a, rejected):
+        assert apply_uploads(table, batch).count() == 0
+    (row,) = apply_uploads(table, upload(4, 4, ["Wind"])).collect()
+    assert tuple(row)[:4] == (1, "a.csv", 4, 15) and (row.memo, row.project) == ("memo", "Wind")
 
 
 def test_suggestions_held_out_quality(spark, data_root):
