@@ -7,10 +7,9 @@ point. Zero candidates drop a record from the ledger, one tags it, two or more m
 whole file fail.
 
 Up to ``MAX_INLINE_RULES`` distinct keys are compiled into one generated expression that
-every task evaluates on its own rows. Larger rule tables match landed records by an exact
-equi-join on short substrings (``ngram_hits``). Records that are still inside their upload
-are tested against one array of all rules, whatever its length, because an upload is
-judged as a whole.
+every task evaluates on its own rows. Larger rule tables match records by an exact
+equi-join on short substrings (``ngram_hits``). Only uploads that arrive as a stream are
+tested against one array of all rules, since a stream cannot join itself that way.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ MAX_INLINE_RULES = 2000
 GRAM = 4
 
 
-
 def empty_candidates() -> Column:
     return F.array().cast("array<string>")
 
@@ -163,30 +161,33 @@ def _grams(text: Column) -> Column:
     )
 
 
-def ngram_hits(records: DataFrame, rules: AliasRules, key_cols=("file_id", "line_no")) -> DataFrame:
+def ngram_hits(
+    records: DataFrame, keys: DataFrame, key_cols=("file_id", "line_no"), scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Exact hits for rule tables of any size, by an equi-join on short substrings.
 
     A key of length L hits a text only if the text contains the key's first min(L, GRAM)
     characters, so every substring of the text of length 1..GRAM is joined with each key's
-    probe, and the candidate pairs are then checked with ``contains``. Returns
+    probe, and the candidate pairs are then checked with ``contains``. ``keys`` holds
+    ``project, match_key``. A rule meets only records that equal it in the ``scope``
+    columns, which both sides carry. Returns
     ``key_cols + (project, match_key, in_counterparty, in_memo)``.
     """
-    keys = list(key_cols)
-    texts = records.select(*keys, "counterparty_key", "memo_key")
+    row = list(key_cols)
+    texts = records.select(*row, *scope, "counterparty_key", "memo_key")
     probes = texts.select(
-        *keys,
+        *row,
+        *scope,
         F.explode(
             F.array_distinct(F.concat(_grams(F.col("counterparty_key")), _grams(F.col("memo_key"))))
         ).alias("gram"),
     )
-    rule_probes = rules.keys.select(
-        "project", "match_key", F.substring("match_key", 1, GRAM).alias("gram")
-    )
-    pairs = probes.join(rule_probes, "gram").select(*keys, "project", "match_key").distinct()
+    rule_probes = keys.select(*scope, "project", "match_key", F.substring("match_key", 1, GRAM).alias("gram"))
+    pairs = probes.join(rule_probes, [*scope, "gram"]).select(*row, "project", "match_key").distinct()
     return (
-        pairs.join(texts, keys)
+        pairs.join(texts.drop(*scope), row)
         .select(
-            *keys,
+            *row,
             "project",
             "match_key",
             F.col("counterparty_key").contains(F.col("match_key")).alias("in_counterparty"),
@@ -217,7 +218,7 @@ def with_candidates(df: DataFrame, rules: AliasRules, key_cols=("file_id", "line
         )
     keys = list(key_cols)
     found = (
-        ngram_hits(df, rules, keys)
+        ngram_hits(df, rules.keys, keys)
         .groupBy(*keys)
         .agg(F.array_sort(F.collect_set("project")).alias("candidates"))
     )

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from kassenbuch.format import DEFAULT_FORMAT, RECORD_COLUMNS, StatementFormat
 from kassenbuch.functions import match_key, money_text_valid, parse_dotted_date, parse_money
 from kassenbuch.functions.binding import let
-from kassenbuch.operators.matching import AliasRules, candidates_col
+from kassenbuch.operators.matching import AliasRules, candidates_col, empty_candidates, ngram_hits
+from kassenbuch.session import materialize
 
 # One field: a quoted field with doubled inner quotes, or a run without quotes and ';'.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
@@ -217,14 +218,48 @@ def judge_uploads(
     ``records`` (``ARRAY<STRUCT<line_no, ok, fields, nine bound texts, keys,
     candidates>>``), ``well_formed``, ``bad_money``, ``ambiguous`` and ``reason`` (NULL
     when accepted). With ``rules=None`` no project is matched and ``ambiguous`` is NULL.
-    ``content`` is dropped.
+    ``content`` is dropped. A rule table too large to compile is joined to the records.
     """
+    if rules is not None and rules.inline is None and not uploads.isStreaming:
+        return match_judged(judge_uploads(uploads, None, fmt), rules.keys)
     keep = [c for c in uploads.columns if c != "content"]
     verdict = let(F.decode("content", fmt.charset), lambda text: _judge(text, rules, fmt))
     judged = uploads.select(*keep, verdict.alias("_v"))
     return judged.select(*keep, *[F.col(f"_v.{c}").alias(c) for c in VERDICT_COLUMNS])
 
 
+def match_judged(judged: DataFrame, keys: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Match uploads that were judged without rules against a table of rule keys of any size.
+
+    The records' texts are written once and joined with ``keys (project, match_key)``; what
+    comes back to an upload are only its records with a candidate. A rule meets only uploads
+    that equal it in the ``scope`` columns, such as ``account_id``.
+    """
+    texts = judged.select("file_id", *scope, F.explode("records").alias("r")).select(
+        "file_id", *scope, "r.line_no", "r.counterparty_key", "r.memo_key"
+    )
+    hits = ngram_hits(materialize(texts, "upload-texts"), keys, scope=scope)
+    found = hits.groupBy("file_id", "line_no").agg(F.array_sort(F.collect_set("project")).alias("candidates"))
+    per_upload = found.groupBy("file_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("line_no", "candidates"))).alias("_found")
+    )
+    records = F.transform(
+        "records",
+        lambda r: r.withField(
+            "candidates", F.coalesce(F.element_at(F.col("_found"), r["line_no"]), empty_candidates())
+        ),
+    )
+    ambiguous = F.when(
+        F.col("binds_all"), F.coalesce(F.exists(F.map_values("_found"), lambda c: F.size(c) >= 2), F.lit(False))
+    )
+    return (
+        judged.join(per_upload, "file_id", "left")
+        .withColumns({"records": records, "ambiguous": ambiguous})
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("ambiguous"), "ambiguous_match")))
+        .select(*judged.columns)
+    )
+
+
 def typed_record(r: Column, fmt: StatementFormat = DEFAULT_FORMAT) -> dict[str, Column]:
     """The nine typed transaction columns of a bound record struct."""
     return {
@@ -271,8 +306,6 @@ def _reason_not_in(reasons: Iterable[str]) -> Column:
     return r.isNull() | ~r.isin(*reasons)
 
 
-
-
 def lines_of(uploads: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
     """Lines after the preamble of every upload: ``file_id, line_no, line``."""
     return with_lines(uploads, fmt).select(

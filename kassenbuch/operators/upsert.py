@@ -10,7 +10,7 @@ counts too. Reading the table picks the upload that counts for each statement na
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassenbuch.format import DEFAULT_FORMAT, StatementFormat
@@ -50,18 +50,37 @@ def _rows_and_markers(judged: DataFrame, fmt: StatementFormat) -> DataFrame:
     )
 
 
-def apply_uploads(table: str, judged: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Merge a batch of judged uploads into the ledger table at the path ``table``.
+def add_uploads(table: str, judged: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> None:
+    """Append a batch of judged uploads to the ledger table at the path ``table``.
 
     The table is made by the first batch. Uploads that it already knows are left out, so
-    applying an upload again changes nothing, in whatever order uploads arrive. Returns the
-    current ledger.
+    adding an upload again changes nothing, in whatever order uploads arrive.
     """
-    spark = judged.sparkSession
-    known = read_written(spark, table, TABLE_SCHEMA).where("line_no is null").select("file_id")
+    known = read_written(judged.sparkSession, table, TABLE_SCHEMA).where("line_no is null").select("file_id")
     new = _rows_and_markers(judged, fmt).join(known, "file_id", "left_anti")
     new.write.mode("append").parquet(table)
-    return current_ledger(spark, table)
+
+
+def apply_uploads(table: str, judged: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Merge a batch of judged uploads into the ledger table and return the current ledger."""
+    add_uploads(table, judged, fmt)
+    return current_ledger(judged.sparkSession, table)
+
+
+def ledger_versions(spark: SparkSession, table: str) -> DataFrame:
+    """Ledger rows of all accepted uploads with the time span in which each was current.
+
+    ``valid_to`` is when the statement's next accepted upload came, even one without ledger
+    rows; it is NULL for the current version.
+    """
+    rows = read_written(spark, table, TABLE_SCHEMA)
+    in_order = Window.partitionBy(*STATEMENT_KEY).orderBy("uploaded_at", "file_id")
+    spans = rows.where("line_no is null").select("file_id", F.lead("uploaded_at").over(in_order).alias("valid_to"))
+    return (
+        rows.where("line_no is not null")
+        .join(spans, "file_id")
+        .select(*UPSERT_COLUMNS, F.col("uploaded_at").alias("valid_from"), "valid_to")
+    )
 
 
 def current_ledger(spark: SparkSession, table: str) -> DataFrame:

@@ -114,7 +114,7 @@ def alias_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = _rules(spark, tables_dir)
     recs = with_match_keys(_records(spark, tables_dir))
     if rules.inline is None:
-        return ngram_hits(recs, rules, RECORD_KEY)
+        return ngram_hits(recs, rules.keys, RECORD_KEY)
     hits = recs.select(
         "file_id",
         "line_no",
@@ -183,7 +183,7 @@ def alias_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.explode(hits_col(rules, F.col("counterparty_key"), F.col("memo_key"))).alias("h"),
         ).select("file_id", "line_no", "h.project", "h.match_key")
     else:
-        hits = ngram_hits(recs, rules, RECORD_KEY).select(*RECORD_KEY, "project", "match_key")
+        hits = ngram_hits(recs, rules.keys, RECORD_KEY).select(*RECORD_KEY, "project", "match_key")
     projects = hits.groupBy(*RECORD_KEY).agg(F.count_distinct("project").alias("n_projects"))
     counts = (
         hits.join(projects, RECORD_KEY)
@@ -606,3 +606,8 @@ def account_monthly_closing_balance(spark: SparkSession, tables_dir: str) -> Dat
 def file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: money and ambiguity flags and the rejection reason (NULL if kept)."""
     return landed_file_status(_rows(spark, tables_dir), _rules(spark, tables_dir))
+
+
+def rejected_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed files that the landed ledger leaves out, with the reason."""
+    return landed_rejected_files(_rows(spark, tables_dir), _rules(spark, tables_dir))
