@@ -10,6 +10,7 @@ from kassenbuch.functions import match_key
 from kassenbuch.operators.landed import landed_ledger_detail, ledger_view
 from kassenbuch.operators import xirr
 from kassenbuch.operators.matching import AliasRules
+from kassenbuch.session import materialize
 from kassenbuch.sources.landed import landed_records
 from kassenbuch.sources.tables import read_statement_table, read_table
 
@@ -132,20 +133,24 @@ def counterparty_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFr
     One row per cluster with at least two distinct spellings: ``entity_key``, the
     spellings (sorted), the number of records and of accounts. Spellings are reduced to
     distinct (spelling, key) pairs with their counts before grouping, so the collected
-    lists grow with the number of spellings, not of records.
+    lists grow with the number of spellings, not of records or accounts.
     """
     recs = landed_records(read_statement_table(spark, tables_dir, "statement_rows")).where(
         F.col("counterparty").isNotNull()
     )
-    spellings = recs.groupBy("counterparty").agg(
-        F.count("*").alias("records"), F.collect_set("account_id").alias("_accounts")
+    # One row per spelling and account, written because both groupings below start from it.
+    used = recs.groupBy("counterparty", "account_id").agg(F.count("*").alias("records"))
+    used = used.withColumn("entity_key", entity_key("counterparty")).where(F.col("entity_key") != "")
+    used = materialize(used, "spellings")
+    clusters = (
+        used.groupBy("entity_key", "counterparty")
+        .agg(F.sum("records").alias("records"))
+        .groupBy("entity_key")
+        .agg(F.array_sort(F.collect_list("counterparty")).alias("spellings"), F.sum("records").alias("records"))
+        .where(F.size("spellings") >= 2)
     )
-    keyed = spellings.withColumn("entity_key", entity_key("counterparty")).where(
-        F.col("entity_key") != ""
+    holders = used.where("account_id is not null").select("entity_key", "account_id").distinct()
+    accounts = holders.groupBy("entity_key").agg(F.count("*").alias("accounts"))
+    return clusters.join(accounts, "entity_key", "left").select(
+        "entity_key", "spellings", "records", F.coalesce("accounts", F.lit(0)).alias("accounts")
     )
-    clusters = keyed.groupBy("entity_key").agg(
-        F.array_sort(F.collect_list("counterparty")).alias("spellings"),
-        F.sum("records").alias("records"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_accounts")))).cast("bigint").alias("accounts"),
-    )
-    return clusters.where(F.size("spellings") >= 2)

@@ -11,13 +11,14 @@ def work_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Intermediate tables and job outputs without an explicit path go below it, so they
-    survive the loss of an executor and are visible to every node.
+    survive the loss of an executor and are visible to every node. A session on one machine
+    may leave the setting out and gets a folder below its warehouse; a cluster must name one.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        # Unset: use a folder below the warehouse, which lives on the cluster's shared
-        # file system, and register it so later checkpoints go to the same place.
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all nodes of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         sc.setCheckpointDir(warehouse.rstrip("/") + "/_kassenbuch_checkpoints")
         root = sc.getCheckpointDir()

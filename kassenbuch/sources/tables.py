@@ -25,16 +25,19 @@ def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+# Scans with this many splits or more are never spread, however many cores there are.
+MAX_SPREAD_SPLITS = 8
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the session's parallelism over that many tasks.
+    """Spread a scan of a few splits over as many tasks as the session runs at once.
 
     Parsing uploads and typing records is CPU-bound per row, and a small table stored as
-    one large row group scans in a single task. Such an input is small next to the
-    cluster, so a round-robin spread costs little; a large input already yields at least
-    as many splits and is returned unchanged, without a shuffle.
+    one large row group scans in a single task. At most ``MAX_SPREAD_SPLITS`` - 1 splits are
+    ever shuffled for this; a larger table is returned unchanged.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= min(target, MAX_SPREAD_SPLITS):
         return df
     return df.repartition(target)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.uploads import judge_uploads, rejected_of, tagged_of
 from kassenbuch.operators.upsert import add_uploads, current_ledger, ledger_versions
+from kassenbuch.plans.analytics import counterparty_entity_clusters
 from kassenbuch.plans.statements import corrections, faults_of, write_account_ledger
 from tests.test_uploads import GOLDEN, HEADER, RULES, export, uploads
 
@@ -106,3 +107,13 @@ def test_all_faults_of_an_upload_are_listed(spark):
         ],
         key=repr,
     )
+
+
+def test_spellings_of_one_counterparty_form_a_cluster(spark, workdir):
+    records = [
+        (1, 1, 7, "Müller GmbH"), (1, 1, 7, "Müller GmbH"), (1, 2, 8, "Müller GmbH"), (1, 3, 7, "MUELLER"),
+        (1, 4, 9, "Shop"), (1, 5, 9, "Shop"), (1, 6, 9, None), (1, 7, 9, "GmbH"), (1, 8, 9, " AG"),
+    ]
+    table = spark.createDataFrame(records, "file_id long, line_no int, account_id long, counterparty string")
+    table.write.parquet(f"{workdir}/statement_rows.parquet")
+    assert rows(counterparty_entity_clusters(spark, workdir)) == [("mueller", ["MUELLER", "Müller GmbH"], 3, 2)]
