@@ -7,6 +7,26 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
+# Other statements of one line, as pairs of label and words that must all stand in order.
+STATEMENTS = (
+    ("gpl", "gnu general public license"),
+    ("gpl", "gnu gpl version"),
+    ("gpl", "gnu gpl v2"),
+    ("gpl", "gnu gpl v3"),
+    ("gpl", "under the gpl"),
+    ("gpl", "under the gplv2"),
+    ("gpl", "under the gplv3"),
+    ("gpl", "under the gnu gpl"),
+    ("mit", "the mit license"),
+    ("apache-2", "apache license 2 0"),
+    ("bsd", "under the bsd license"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("bsd", "2 clause bsd"),
+    ("bsd", "3 clause bsd"),
+    ("all-rights-reserved", "all rights reserved"),
+)
+
 # Standard notices, as projects put them into their files.
 NOTICES = {
     "mit": (

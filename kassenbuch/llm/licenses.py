@@ -8,13 +8,15 @@ its votes over neighbouring diagonals, which are merged before their span is ver
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassenbuch.llm import words as W
-from kassenbuch.llm.license_texts import NOTICES, PHRASES
+from kassenbuch.llm.license_texts import NOTICES, PHRASES, STATEMENTS
 from kassenbuch.llm.tables import map_batches, table
 
 GRAM = 3
@@ -35,16 +37,24 @@ def _grams(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """``gram`` at place ``at`` of each template, with its label, kind and number of runs."""
-    known = [(label, True, text) for label, text in phrases.items()]
-    known += [(label, False, text) for label, text in notices.items()]
+def _templates(
+    spark: SparkSession, phrases: dict[str, str], notices: dict[str, str], statements: Iterable[tuple[str, str]]
+) -> DataFrame:
+    """``gram`` at place ``at`` of each template, with its label, kind and number of runs.
+
+    Phrases are ``base``; they and statements are ``exact``.
+    """
+    known = [(label, True, True, text) for label, text in phrases.items()]
+    known += [(label, False, True, text) for label, text in statements]
+    known += [(label, False, False, text) for label, text in notices.items()]
     rows = [
-        (int(gram), number, label, exact, len(grams), at)
-        for number, ((label, exact, _), grams) in enumerate(zip(known, _grams(pa.array([t for _, _, t in known], pa.string()))))
+        (int(gram), number, label, base, exact, len(grams), at)
+        for number, ((label, base, exact, _), grams) in enumerate(zip(known, _grams(pa.array([k[-1] for k in known], pa.string()))))
         for at, gram in enumerate(grams)
     ]
-    return spark.createDataFrame(rows, "gram long, template int, label string, exact boolean, runs int, at int")
+    return spark.createDataFrame(
+        rows, "gram long, template int, label string, base boolean, exact boolean, runs int, at int"
+    )
 
 
 def _joined(labels: Column) -> Column:
@@ -52,14 +62,17 @@ def _joined(labels: Column) -> Column:
 
 
 def scan_licenses(
-    docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES
+    docs: DataFrame,
+    phrases: dict[str, str] = PHRASES,
+    notices: dict[str, str] = NOTICES,
+    statements: Iterable[tuple[str, str]] = STATEMENTS,
 ) -> DataFrame:
     """License statements of every row of ``docs (doc_id, text)``.
 
     ``places`` lists where the words of a phrase stand one after another (word numbers from
-    0, with label), ``found`` the notices whose merged span holds enough of the template
-    (label and share). Both are null where there is none. Phrases need at least ``GRAM`` words. Null texts
-    count as empty; equal rows get equal results; ids may repeat or be null.
+    0, with label), ``found`` the statements that stand in full and the notices whose merged span
+    holds enough of the template (label and share). Both are null where there is none. Phrases
+    and statements need at least ``GRAM`` words. Null texts count as empty; equal rows get equal results; ids may repeat or be null.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("_key"), "text")
 
@@ -73,8 +86,8 @@ def scan_licenses(
     rolled = map_batches(keyed, grams, "doc_id long, _key long, runs array<long>")
     rolled = rolled.select("doc_id", "_key", F.posexplode("runs").alias("place", "gram"))
     # The templates are constants of this package: a few hundred short rows.
-    hits = rolled.join(F.broadcast(_templates(docs.sparkSession, phrases, notices)), "gram")
-    row = ["doc_id", "_key", "template", "label", "exact", "runs"]
+    hits = rolled.join(F.broadcast(_templates(docs.sparkSession, phrases, notices, statements)), "gram")
+    row = ["doc_id", "_key", "template", "label", "base", "exact", "runs"]
     votes = hits.groupBy(*row, (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.collect_set("at").alias("matched")
     )
@@ -87,12 +100,12 @@ def scan_licenses(
     )
     share = F.col("matched") / F.col("runs")
     good = merged.withColumn("share", share).where(F.when(F.col("exact"), share == 1).otherwise(share >= ENOUGH))
-    statements = good.groupBy("doc_id", "_key").agg(
-        F.collect_list(F.when(F.col("exact"), F.struct("place", "label"))).alias("places"),
-        F.collect_list(F.when(~F.col("exact"), F.struct("label", "share"))).alias("found"),
+    by_row = good.groupBy("doc_id", "_key").agg(
+        F.collect_list(F.when(F.col("base"), F.struct("place", "label"))).alias("places"),
+        F.collect_list(F.when(~F.col("base"), F.struct("label", "share"))).alias("found"),
     )
     words = keyed.select("doc_id", "_key", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
-    found = statements.select(F.col("doc_id").alias("_id"), F.col("_key").alias("_own"), "places", "found")
+    found = by_row.select(F.col("doc_id").alias("_id"), F.col("_key").alias("_own"), "places", "found")
     same = words["doc_id"].eqNullSafe(found["_id"]) & (words["_key"] == found["_own"])
     return words.join(found, same, "left").select("doc_id", "n_words", "places", "found")
 
@@ -100,7 +113,8 @@ def scan_licenses(
 def document_licenses(spark, sf_dir: str) -> DataFrame:
     """License labels of every document, and where its license phrases stand.
 
-    ``score`` is 1 where a phrase stands, else the best share of a notice that was found.
+    ``score`` is 1 where a phrase stands, else the best share of a statement or notice
+    that was found.
     """
     empty = F.array().cast("array<string>")
     base = F.coalesce(F.col("places")["label"], empty)

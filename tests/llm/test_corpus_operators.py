@@ -289,6 +289,18 @@ def test_license_phrases_and_notices(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_short_license_statements_count_in_full_only(spark):
+    texts = [
+        "x\nThis work is licensed under the GNU General Public License, version 3.",
+        "All rights reserved.",
+        "All rights are reserved. GNU Public License",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(df).collect()}
+    assert [[tuple(f) for f in got[i]["found"] or []] for i in range(3)] == [[("gpl", 1.0)], [("all-rights-reserved", 1.0)], []]
+    assert not any(r["places"] for r in got.values())
+
+
 def test_text_statistics_equal_a_plain_count(docs, rows):
     more = docs.sparkSession.createDataFrame([(900, "a b c a b c a\nx\nx\n \n#|x"), (901, "a a a a")], "doc_id long, text string")
     own = [(r[0], r[1]) for r in rows] + [(r[0], r[1]) for r in more.collect()]
