@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassenbuch.llm.decontamination import remove_leaks
-from kassenbuch.llm.packing import pack, word_count
+from kassenbuch.llm.packing import pack
 from kassenbuch.llm.quality import judge_quality, learn_from_labels
 from kassenbuch.llm.secrets import redact_secrets
 from kassenbuch.llm.shingle_join import keep_one_of_each
 from kassenbuch.llm.tables import table
+from kassenbuch.llm.tokens import default_tokenizer, with_token_ids
 from kassenbuch.session import materialize
 
 
@@ -40,8 +41,8 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def form_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal all texts to batches of similar length."""
-    return pack(docs, word_count(F.col("text")))
+    """Deal the token ids of all texts to batches of similar length."""
+    return pack(with_token_ids(docs, default_tokenizer()), F.size("ids"))
 
 
 STAGES = [

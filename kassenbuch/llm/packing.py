@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassenbuch.llm.tables import table
+from kassenbuch.llm.tokens import default_tokenizer, with_token_ids
 from kassenbuch.session import materialize
 
 MAX_LENGTH = 2048
@@ -107,5 +108,5 @@ def pack(
 
 
 def packed_documents(spark, sf_dir: str) -> DataFrame:
-    """Training batches of all documents, measured in words."""
-    return pack(table(spark, sf_dir, "documents"), word_count(F.col("text")))
+    """Training batches of all documents, measured in token ids."""
+    return pack(with_token_ids(table(spark, sf_dir, "documents"), default_tokenizer()), F.size("ids"))

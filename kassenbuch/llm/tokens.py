@@ -124,6 +124,32 @@ def unpack_bits(packed: bytes, bits: int, n_ids: int, block_at: list[int], first
     return np.concatenate(parts)[first - skipped : end - skipped]
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file of the corpus, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def with_token_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id`` and ``ids`` of every row of ``docs (doc_id, text)``; a null text has no ids.
+
+    ``tokenizer_file`` is read on the driver and must define a byte-level tokenizer.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(shared.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                few = batch.slice(at, 256)
+                ids = list(encoder.encode([text or "" for text in few.column("text").to_pylist()]))
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids).view(np.int32))
+                yield pa.record_batch({"doc_id": few.column("doc_id"), "ids": lists})
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+
+
 def write_token_ids(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:
     """Write the ids of all ``docs (doc_id, text)``, each text followed by ``end_id``.
 
@@ -225,7 +251,6 @@ def document_checksums(segments: DataFrame) -> DataFrame:
 
 def tokenized_documents(spark, sf_dir: str) -> DataFrame:
     """Place and checksum of every document in the corpus's token files."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = fresh_path(spark, "token-ids")
-    write_token_ids(table(spark, sf_dir, "documents"), tokenizer, path)
+    write_token_ids(table(spark, sf_dir, "documents"), default_tokenizer(), path)
     return document_checksums(read_token_ids(spark, path))

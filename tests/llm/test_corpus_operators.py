@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kassenbuch.llm import (
     decontamination,
     fm_index,
@@ -252,6 +253,23 @@ def test_packing_holds_every_token_once(docs, rows, empty):
     assert packing.pack(empty, packing.word_count(F.col("text"))).count() == 0
 
 
+def test_batches_are_measured_in_token_ids(spark, workdir):
+    from tokenizers import Tokenizer
+
+    texts = ["longwordwithoutanyspace" * 600, "a b c", None, ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    df.write.parquet(f"{workdir}/documents.parquet")
+    tokenizer = Tokenizer.from_file(tokens.default_tokenizer())
+    want = {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
+    assert len(want[0]) > packing.MAX_LENGTH
+    for packed in (packing.packed_documents(spark, workdir), corpus_pipeline.form_batches(spark, df, workdir)):
+        sizes = dict.fromkeys(want, 0)
+        for r in packed.collect():
+            assert r["n_tokens"] <= packing.MAX_LENGTH and r["start"] == r["piece"] * packing.MAX_LENGTH
+            sizes[r["doc_id"]] += r["n_tokens"]
+        assert sizes == {i: len(ids) for i, ids in want.items()}
+
+
 def test_main_text_of_pages(spark):
     nav = "<nav><a>Home</a></nav>"
     shared = "<div>one two three four five six seven eight</div>"
