@@ -31,12 +31,15 @@ PAGES = 5000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>"
     r"|<(script|style|noscript|template|textarea|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL | re.IGNORECASE,
 )
 MAIN = {"article", "main"}
+# Elements whose class, id and role speak of the whole page.
+WHOLE = MAIN | {"html", "body"}
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "title"}
 # Elements that do not end the block of text around them.
 INLINE = {
@@ -66,19 +69,21 @@ def read_page(source: str) -> Page:
 
     Character references are decoded and white space inside a block becomes one space.
     Unclosed elements end with their parent; stray end tags do nothing.
+
+    An element named like furniture ("right-sidebar") may also be the frame of the whole page.
+    So names count only beyond those that stand around all of the main text.
     """
-    page, parts = Page(), []
-    # Open elements: name, inside an article, inside furniture.
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    parts: list[str] = []
+    # Open elements: name, inside an article, inside furniture, elements around named like furniture.
+    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    blocks: list[tuple[bool, bool, int, str]] = []
+    articles: list[int] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        _, article, furniture = stack[-1]
-        if text and article and not furniture:
-            page.article.append(text)
-        elif text and not article:
-            page.outside.append((furniture, text))
+        if text:
+            blocks.append((*stack[-1][1:], text))
 
     at = 0
     for match in TOKEN.finditer(source):
@@ -87,7 +92,7 @@ def read_page(source: str) -> Page:
         name = (match[3] or "").lower()
         if not name:
             continue
-        named = not match[2] and bool(match[4]) and bool(NAMED.search(match[4]))
+        named = not match[2] and name not in WHOLE and bool(match[4]) and bool(NAMED.search(match[4]))
         if name in INLINE and not named and not any(name == open_ for open_, *_ in stack):
             continue
         end_block()
@@ -99,12 +104,35 @@ def read_page(source: str) -> Page:
         elif name not in VOID and not match[4].endswith("/"):
             if stack[-1][0] == "p" and name not in INLINE:
                 stack.pop()
-            _, article, furniture = stack[-1]
-            page.marked |= name in MAIN and not furniture
+            _, article, furniture, names = stack[-1]
+            if name in MAIN and not furniture:
+                articles.append(names)
             header = name == "header" and not article
-            stack.append((name, article or name in MAIN, furniture or named or header or name in FURNITURE))
+            stack.append((name, article or name in MAIN, furniture or header or name in FURNITURE, names + named))
     parts.append(source[at:])
     end_block()
+    return _sorted_blocks(blocks, articles)
+
+
+def _sorted_blocks(blocks: list[tuple[bool, bool, int, str]], articles: list[int]) -> Page:
+    """The page of all blocks (in an article, in furniture, names around, text).
+
+    ``articles`` holds the names around each article. Articles inside named elements are the
+    page's own only if they hold more text than what stands outside such elements.
+    """
+    around = min(articles, default=0)
+    loose = [(names, len(text)) for article, furniture, names, text in blocks if not article and not furniture]
+    inside = sum(len(text) for article, furniture, names, text in blocks if article and not furniture and names == around)
+    marked = bool(articles) and sum(size for names, size in loose if names < around) <= inside
+    if not marked:
+        around = min((names for names, _ in loose), default=0)
+    page = Page(marked)
+    for article, furniture, names, text in blocks:
+        furniture = furniture or names > around
+        if not article:
+            page.outside.append((furniture, text))
+        elif marked and not furniture:
+            page.article.append(text)
     return page
 
 

@@ -294,6 +294,23 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "source, text",
+    [
+        ("<body class='right-sidebar'><article class='post no-comments'>a<p>b</article>", "a b"),
+        ("<main id=share>a<div class=comments><article>c</article></div></main>", "a"),
+        ("<div class='has sidebar'><nav>n</nav><article>a b</article><div class=related>r</div></div>", "a b"),
+        ("<p>long main text</p><div class=sidebar><article>short</article></div>", "long main text"),
+        ("<div class='page sidebar'><p>a</p><div class=comments>c</div></div>", "a"),
+        ("<article>a<svg class='x'/> b <svg><title>t</title></svg>c</article>", "a b c"),
+    ],
+)
+def test_names_of_frames_do_not_empty_a_page(source, text):
+    page = html_text.read_page(source)
+    loose = [t for furniture, t in page.outside if not furniture]
+    assert " ".join(page.article if page.marked else loose) == text
+
+
 def test_license_phrases_and_notices(spark, empty):
     from kassenbuch.llm.license_texts import NOTICES
 
