@@ -1,9 +1,10 @@
-"""Main text of web pages, with a host's suffix array for pages that do not mark it.
+"""Main text of web pages, with suffix arrays for pages that do not mark it.
 
 A page's markup says where its article is, and which parts are menus, adverts and the like.
-Words outside the article are put behind each other for all pages of a host. In the suffix
-array of that stream, runs that stand on several pages are neighbours; they are the host's
-boilerplate. A page without a marked article keeps its unique runs as text.
+Words outside the article are put behind each other for some pages at a time. In the suffix
+array of that stream, equal runs are neighbours and become one row. The rows of all streams
+tell on how many pages of its host a run stands; runs on several pages are the host's
+boilerplate. A page without a marked article keeps its other words as text.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,14 @@ from kassenbuch.llm import words as W
 from kassenbuch.llm.fm_index import suffix_array
 from kassenbuch.llm.tables import map_batches, table
 from kassenbuch.llm.url_filter import host_and_path
+from kassenbuch.session import materialize
 
 # Words that a run must have to count as boilerplate.
 RUN = 6
-# Pages of one host whose words share a suffix array. A larger host is dealt to several by a
-# hash of the page, and every one of them meets the host's boilerplate.
-PAGES = 5000
+# Pages of a host on which a run must stand.
+SEVERAL = 2
+# Pages whose words share a suffix array; it has no influence on the result.
+PAGES = 1000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -136,72 +140,49 @@ def _sorted_blocks(blocks: list[tuple[bool, bool, int, str]], articles: list[int
     return page
 
 
-def repeated_words(words: np.ndarray, first: np.ndarray, run: int = RUN) -> np.ndarray:
-    """Which words of some pages lie in runs that stand on at least two of the pages.
+def equal_runs(words: np.ndarray, first: np.ndarray, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of some pages begin, equal runs next to each other, and their hashes.
 
     ``first`` holds each page's first word. Suffixes that begin with the same run are
     neighbours in the suffix array.
     """
-    covered = np.zeros(len(words) + 1, np.int64)
-    page = W.text_of_word(first)
     if len(words) < run:
-        return covered[:-1] > 0
-    order = suffix_array(np.unique(words, return_inverse=True)[1])
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    page = W.text_of_word(first)
+    order = suffix_array(words)
     order = order[order <= len(words) - run]
     order = order[page[order] == page[order + run - 1]]
-    if not len(order):
-        return covered[:-1] > 0
-    begins = W.window_hashes(words, run)[order]
-    groups = np.flatnonzero(np.concatenate([[True], begins[1:] != begins[:-1]]))
-    own = page[order]
-    several = np.minimum.reduceat(own, groups) != np.maximum.reduceat(own, groups)
-    at = order[np.repeat(several, np.diff(np.append(groups, len(order))))]
-    covered[at] += 1
-    np.add.at(covered, at + run, -1)
-    return np.cumsum(covered[:-1]) > 0
-
-
-def _unique_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page the unique words outside furniture, for rows sorted by share of a host."""
-    share, rows = None, []
-
-    def judged() -> pa.RecordBatch:
-        blocks = [(i, loose, text) for i, (_, _, page) in enumerate(rows) for loose, text in page]
-        split = [text.split() for _, _, text in blocks]
-        flat = pa.array([" ".join(w) for w in split], pa.string())
-        parts, counts = [np.zeros(0, np.uint64)], []
-        for _, _, data, offsets in W.text_slices(flat):
-            hashes, first = W.word_hashes(data, offsets, W.BYTES_OF_WORDS, fold=False)
-            parts.append(hashes)
-            counts += np.diff(first).tolist()
-        words = np.concatenate(parts)
-        ends = np.cumsum([0, *counts])
-        owners = np.array([i for i, _, _ in blocks], np.int64)
-        first = ends[np.searchsorted(owners, np.arange(len(rows) + 1))]
-        again = repeated_words(words, first)
-        texts: list[list[str]] = [[] for _ in rows]
-        for (i, loose, _), own, a in zip(blocks, split, ends):
-            if loose:
-                texts[i] += [w for w, seen in zip(own, again[a : a + len(own)]) if not seen]
-        sums = np.concatenate([[0], np.cumsum(again)])
-        return pa.record_batch(
-            {
-                "_id": pa.array([r[0] for r in rows], pa.int64()),
-                "_key": pa.array([r[1] for r in rows], pa.int64()),
-                "unique_text": pa.array([" ".join(t) for t in texts], pa.string()),
-                "n_repeated": pa.array(sums[first[1:]] - sums[first[:-1]], pa.int64()),
-            }
-        )
+    return order, W.window_hashes(words, run)[order]
 
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run outside the articles of a few pages, with the places where it stands."""
     for batch in batches:
-        for row in batch.to_pylist():
-            if row["share"] != share and rows:
-                yield judged()
-                rows = []
-            share = row["share"]
-            rows.append((row["_id"], row["_key"], [(b["loose"], b["text"]) for b in row["blocks"]]))
-    if rows:
-        yield judged()
+        for at in range(0, batch.num_rows, PAGES):
+            few = batch.slice(at, PAGES)
+            read = [read_page(x.as_py() or "") for x in few.column("html")]
+            outside = pa.array([" ".join(text for _, text in p.outside) for p in read], pa.string())
+            parts, counts = [], [0]
+            for _, _, data, offsets in W.text_slices(outside):
+                hashes, first = W.word_hashes(data, offsets, W.BYTES_OF_WORDS, fold=False)
+                parts.append(hashes)
+                counts += np.diff(first).tolist()
+            first = np.cumsum(counts)
+            page = W.text_of_word(first)
+            # Runs are compared within a host, so each host has words of its own.
+            host = few.column("host").to_numpy().view(np.uint64)
+            begins, runs = equal_runs(W.mix(np.concatenate(parts) ^ host[page]), first)
+            if not len(runs):
+                continue
+            groups = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+            own = page[begins]
+            places = pa.StructArray.from_arrays(
+                [few.column("_key").take(pa.array(own)), pa.array((begins - first[own]).astype(np.int32))], ["page", "at"]
+            )
+            ends = pa.array(np.append(groups, len(runs)).astype(np.int32))
+            yield pa.record_batch(
+                {"run": pa.array(runs[groups].view(np.int64)), "places": pa.ListArray.from_arrays(ends, places)}
+            )
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -212,36 +193,49 @@ def extract_text(pages: DataFrame) -> DataFrame:
     outside the article that the host repeats. Rows and ids may repeat or be null; a page
     without a host is judged with the others of that kind.
     """
-    keyed = pages.select("page_id", "url", F.xxhash64("url", "html").alias("_key"), "html")
+    keyed = pages.select("page_id", "url", F.xxhash64("page_id", "url", "html").alias("_key"), "html")
 
-    def articles(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def texts(batch: pa.RecordBatch) -> pa.RecordBatch:
         read = [read_page(x.as_py() or "") for x in batch.column("html")]
-        texts = [" ".join(p.article) if p.marked else None for p in read]
-        return pa.record_batch({**{c: batch.column(c) for c in ("page_id", "url", "_key")}, "article": pa.array(texts, pa.string())})
-
-    def outside(batch: pa.RecordBatch) -> pa.RecordBatch:
-        read = [read_page(x.as_py() or "") for x in batch.column("html")]
-        blocks = [[{"loose": not furniture and not p.marked, "text": t} for furniture, t in p.outside] for p in read]
+        articles = [" ".join(p.article) if p.marked else None for p in read]
+        blocks = [None if p.marked else [{"loose": not furniture, "text": t} for furniture, t in p.outside] for p in read]
         kind = pa.list_(pa.struct([("loose", pa.bool_()), ("text", pa.string())]))
-        return pa.record_batch({**{c: batch.column(c) for c in ("_id", "_key", "host")}, "blocks": pa.array(blocks, kind)})
-
-    host = host_and_path(F.col("url"))[0].alias("host")
-    sizes = keyed.groupBy(host).agg(F.ceil(F.count("*") / PAGES).alias("shares"))
-    around = map_batches(
-        keyed.select(F.col("page_id").alias("_id"), "_key", host, "html"),
-        outside,
-        "_id long, _key long, host string, blocks array<struct<loose:boolean,text:string>>",
-    )
-    share = F.concat_ws(" ", "host", F.pmod(F.xxhash64("_key", "_id"), "shares"))
-    dealt = around.join(sizes, "host").select(share.alias("share"), "_id", "_key", "blocks")
-    dealt = dealt.repartition("share").sortWithinPartitions("share", "_id", "_key")
-    unique = dealt.mapInArrow(_unique_runs, "_id long, _key long, unique_text string, n_repeated long")
-    unique = unique.dropDuplicates(["_id", "_key"])
-    own = map_batches(keyed, articles, "page_id long, url string, _key long, article string")
-    same = own["page_id"].eqNullSafe(unique["_id"]) & (own["_key"] == unique["_key"])
-    return own.join(unique, same, "left").select(
-        "page_id", "url", F.coalesce("article", "unique_text", F.lit("")).alias("text"), "n_repeated"
+        kept = {c: batch.column(c) for c in ("page_id", "url", "_key")}
+        return pa.record_batch({**kept, "article": pa.array(articles, pa.string()), "blocks": pa.array(blocks, kind)})
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        counts, unique = [], []
+        for blocks, starts in zip(batch.column("blocks").to_pylist(), batch.column("starts").to_pylist()):
+            repeated = {start + i for start in starts or () for i in range(RUN)}
+            counts.append(len(repeated))
+            at, left = 0, []
+            for block in blocks or ():
+                words = block["text"].split(" ")
+                if block["loose"]:
+                    left += [word for i, word in enumerate(words, at) if i not in repeated]
+                at += len(words)
+            unique.append(" ".join(left))
+        return pa.record_batch(
+            {
+                "page_id": batch.column("page_id"),
+                "url": batch.column("url"),
+                "text": pc.coalesce(batch.column("article"), pa.array(unique, pa.string())),
+                "n_repeated": pa.array(counts, pa.int64()),
+            }
+        )
+
+    host = F.xxhash64(host_and_path(F.col("url"))[0]).alias("host")
+    runs = keyed.select("_key", host, "html").mapInArrow(_runs, "run long, places array<struct<page:long,at:int>>")
+    runs = materialize(runs, "page-runs")
+    # A run may stand on most pages of a large host, so its pages are counted in two steps.
+    seen = runs.select("run", F.explode(F.array_distinct("places.page")).alias("page")).distinct()
+    common = seen.groupBy("run").count().where(F.col("count") >= SEVERAL).select("run")
+    starts = runs.join(common, "run").select(F.inline("places")).groupBy("page").agg(F.collect_set("at").alias("starts"))
+    own = map_batches(
+        keyed, texts, "page_id long, url string, _key long, article string, blocks array<struct<loose:boolean,text:string>>"
     )
+    joined = own.join(starts, own["_key"] == starts["page"], "left").drop("_key", "page")
+    return map_batches(joined, cut, "page_id long, url string, text string, n_repeated long")
 
 
 def page_texts(spark, sf_dir: str) -> DataFrame:

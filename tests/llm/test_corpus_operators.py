@@ -294,6 +294,17 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_text(df.limit(0)).count() == 0
 
 
+def test_notices_of_a_large_host_are_found_across_all_pages(spark):
+    notice = "this shop is closed on all public holidays of the year"
+    texts = [(notice, f"{i} only") for i in range(5000)]
+    rare = lambda k: " ".join(f"{word}{k}" for word in "a rare notice that stands on five pages".split())
+    texts += [(rare(k), f"{k}-{i} only") for k in range(40) for i in range(5)]
+    pages = [(i, f"http://a.net/{i}", f"<p>{repeated}</p><p>{own}</p>") for i, (repeated, own) in enumerate(texts)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(7)
+    got = {r["page_id"]: (r["text"], r["n_repeated"]) for r in html_text.extract_text(df).collect()}
+    assert got == {i: (own, len(repeated.split())) for i, (repeated, own) in enumerate(texts)}
+
+
 @pytest.mark.parametrize(
     "source, text",
     [
