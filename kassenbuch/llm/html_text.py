@@ -3,12 +3,13 @@
 A page's markup says where its article is, and which parts are menus, adverts and the like.
 Words outside the article are put behind each other for some pages at a time. In the suffix
 array of that stream, equal runs are neighbours and become one row. The rows of all streams
-tell on how many pages of its host a run stands; runs on several pages are the host's
-boilerplate. A page without a marked article keeps its other words as text.
+tell on how many different pages of its host a run stands; long runs on several of them are
+the host's boilerplate. A page without a marked article keeps its other words as text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -22,14 +23,14 @@ from pyspark.sql import functions as F
 
 from kassenbuch.llm import words as W
 from kassenbuch.llm.fm_index import suffix_array
-from kassenbuch.llm.tables import map_batches, table
+from kassenbuch.llm.tables import map_batches, sent_if_small, table
 from kassenbuch.llm.url_filter import host_and_path
 from kassenbuch.session import materialize
 
 # Words that a run must have to count as boilerplate.
-RUN = 6
-# Pages of a host on which a run must stand.
-SEVERAL = 2
+RUN = 8
+# Pages of a host with different main texts on which a run must stand.
+SEVERAL = 5
 # Pages whose words share a suffix array; it has no influence on the result.
 PAGES = 1000
 
@@ -140,6 +141,16 @@ def _sorted_blocks(blocks: list[tuple[bool, bool, int, str]], articles: list[int
     return page
 
 
+def _main_hash(page: Page) -> int:
+    """Hash of a page's main text, or of all its text where it has none.
+
+    Copies of an article under several urls share it, so they count as one page.
+    """
+    main = page.article if page.marked else [text for furniture, text in page.outside if not furniture]
+    text = " ".join(main or [text for _, text in page.outside])
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def equal_runs(words: np.ndarray, first: np.ndarray, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
     """Where the runs of some pages begin, equal runs next to each other, and their hashes.
 
@@ -176,20 +187,21 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             groups = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
             own = page[begins]
-            places = pa.StructArray.from_arrays(
-                [few.column("_key").take(pa.array(own)), pa.array((begins - first[own]).astype(np.int32))], ["page", "at"]
-            )
+            places = {
+                "pages": few.column("_key").to_numpy()[own],
+                "mains": np.array([_main_hash(p) for p in read], np.int64)[own],
+                "starts": (begins - first[own]).astype(np.int32),
+            }
             ends = pa.array(np.append(groups, len(runs)).astype(np.int32))
-            yield pa.record_batch(
-                {"run": pa.array(runs[groups].view(np.int64)), "places": pa.ListArray.from_arrays(ends, places)}
-            )
+            lists = {name: pa.ListArray.from_arrays(ends, pa.array(values)) for name, values in places.items()}
+            yield pa.record_batch({"run": pa.array(runs[groups].view(np.int64)), **lists})
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_repeated`` of every row of ``pages``.
 
-    ``text`` is the marked article, or without one the words outside furniture that no other
-    page of the host repeats; empty for null and empty pages. ``n_repeated`` counts the words
+    ``text`` is the marked article, or without one the words outside furniture that are not
+    the host's boilerplate: runs of ``RUN`` words on ``SEVERAL`` pages with different main texts; empty for null and empty pages. ``n_repeated`` counts the words
     outside the article that the host repeats. Rows and ids may repeat or be null; a page
     without a host is judged with the others of that kind.
     """
@@ -225,16 +237,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
         )
 
     host = F.xxhash64(host_and_path(F.col("url"))[0]).alias("host")
-    runs = keyed.select("_key", host, "html").mapInArrow(_runs, "run long, places array<struct<page:long,at:int>>")
+    runs = keyed.select("_key", host, "html").mapInArrow(_runs, "run long, pages array<long>, mains array<long>, starts array<int>")
     runs = materialize(runs, "page-runs")
-    # A run may stand on most pages of a large host, so its pages are counted in two steps.
-    seen = runs.select("run", F.explode(F.array_distinct("places.page")).alias("page")).distinct()
-    common = seen.groupBy("run").count().where(F.col("count") >= SEVERAL).select("run")
-    starts = runs.join(common, "run").select(F.inline("places")).groupBy("page").agg(F.collect_set("at").alias("starts"))
+    # The least few of each row's texts tell whether there are several in all, also for a run
+    # that stands on most pages of a large host.
+    least = F.slice(F.array_sort(F.array_distinct("mains")), 1, SEVERAL)
+    seen = runs.select("run", F.explode(least).alias("main")).repartition("run").distinct()
+    common = materialize(seen.groupBy("run").count().where(F.col("count") >= SEVERAL).select("run"), "common-runs")
+    places = runs.join(sent_if_small(common), "run").select(F.inline(F.arrays_zip("pages", "starts")))
+    starts = places.groupBy("pages").agg(F.collect_set("starts").alias("starts"))
     own = map_batches(
         keyed, texts, "page_id long, url string, _key long, article string, blocks array<struct<loose:boolean,text:string>>"
     )
-    joined = own.join(starts, own["_key"] == starts["page"], "left").drop("_key", "page")
+    joined = own.join(starts, own["_key"] == starts["pages"], "left").drop("_key", "pages")
     return map_batches(joined, cut, "page_id long, url string, text string, n_repeated long")
 
 

@@ -281,6 +281,7 @@ def test_main_text_of_pages(spark):
         (5, None, None),
         (None, "x", ""),
     ]
+    pages += [(i, f"http://a.net/{i}", f"{nav}{shared}<p>more {i}") for i in (6, 7, 8)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(df).collect()}
     assert got == {
@@ -290,10 +291,20 @@ def test_main_text_of_pages(spark):
         4: "one two three four five six seven eight",
         5: "",
         None: "",
+        **{i: f"more {i}" for i in (6, 7, 8)},
     }
     assert html_text.extract_text(df.limit(0)).count() == 0
 
 
+def test_copies_and_quotes_are_not_boilerplate(spark):
+    article = "an article that stands under many urls of its host keeps every word"
+    quote = "one sentence of nine words that two pages quote"
+    texts = [article] * 8 + [f"first {quote} here", f"second {quote} there"]
+    pages = [(i, f"http://a.net/{i}", f"<nav>menu</nav><p>{text}</p>") for i, text in enumerate(texts)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_text.extract_text(df).collect()} == dict(enumerate(texts))
+
+
 def test_notices_of_a_large_host_are_found_across_all_pages(spark):
     notice = "this shop is closed on all public holidays of the year"
     texts = [(notice, f"{i} only") for i in range(5000)]
