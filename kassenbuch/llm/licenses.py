@@ -3,7 +3,9 @@
 Every run of ``GRAM`` words of every text is joined to the same runs of the license
 templates. Each match votes for a diagonal, the text position minus the template position.
 A whole phrase gives one diagonal all its votes. A notice with words added or left out spreads
-its votes over neighbouring diagonals, which are merged before their span is verified.
+its votes over neighbouring diagonals, which are merged before their span is verified. Notices
+of different licenses may share most of their words, so a span must also hold words that only
+its own license has, and of overlapping spans the one with the most matches stays.
 """
 
 from __future__ import annotations
@@ -42,21 +44,52 @@ def _templates(
 ) -> DataFrame:
     """``gram`` at place ``at`` of each template, with its label, kind and number of runs.
 
-    Phrases are ``base``; they and statements are ``exact``.
+    Phrases are ``base``; they and statements are ``exact``. A run ``tells`` a notice if no
+    notice with another label has it; where all are shared, each of them does.
     """
     known = [(label, True, True, text) for label, text in phrases.items()]
     known += [(label, False, True, text) for label, text in statements]
     known += [(label, False, False, text) for label, text in notices.items()]
-    rows = [
-        (int(gram), number, label, base, exact, len(grams), at)
-        for number, ((label, base, exact, _), grams) in enumerate(zip(known, _grams(pa.array([k[-1] for k in known], pa.string()))))
-        for at, gram in enumerate(grams)
-    ]
+    every = _grams(pa.array([k[-1] for k in known], pa.string()))
+    labels: dict[int, set[str]] = {}
+    for (label, _, exact, _), grams in zip(known, every):
+        for gram in grams if not exact else ():
+            labels.setdefault(int(gram), set()).add(label)
+    rows = []
+    for number, ((label, base, exact, _), grams) in enumerate(zip(known, every)):
+        own = [exact or len(labels[int(gram)]) == 1 for gram in grams]
+        rows += [
+            (int(gram), number, label, base, exact, len(grams), at, tells or not any(own))
+            for at, (gram, tells) in enumerate(zip(grams, own))
+        ]
     return spark.createDataFrame(
-        rows, "gram long, template int, label string, base boolean, exact boolean, runs int, at int"
+        rows, "gram long, template int, label string, base boolean, exact boolean, runs int, at int, tells boolean"
     )
 
 
+def _best(spans: DataFrame) -> DataFrame:
+    """``spans`` without those that overlap one with more matches in the same row.
+
+    Returns ``doc_id``, ``_key``, ``base`` and ``span``. Base phrases all stay and displace none.
+    """
+    own = ["doc_id", "_key", "base"]
+    in_order = Window.partitionBy(own).orderBy("begin", "end")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(F.col("begin") >= F.max("end").over(before), F.lit(True)).cast("int")
+    groups = spans.withColumn("_apart", apart).withColumn(
+        "_group", F.sum("_apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    span = F.struct("matched", "share", "label", "place", "begin", "end")
+    ranked = groups.groupBy(*own, "_group").agg(F.sort_array(F.collect_list(span), asc=False).alias("ranked"))
+
+    def add(kept: Column, span: Column) -> Column:
+        overlaps = F.exists(kept, lambda other: (other["begin"] < span["end"]) & (span["begin"] < other["end"]))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(span)))
+
+    best = F.reduce("ranked", F.slice("ranked", 1, 0), add)
+    return ranked.select(*own, F.explode(F.when(F.col("base"), F.col("ranked")).otherwise(best)).alias("span"))
+
+
 def _joined(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
@@ -89,7 +122,10 @@ def scan_licenses(
     hits = rolled.join(F.broadcast(_templates(docs.sparkSession, phrases, notices, statements)), "gram")
     row = ["doc_id", "_key", "template", "label", "base", "exact", "runs"]
     votes = hits.groupBy(*row, (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.collect_set("at").alias("matched")
+        F.collect_set("at").alias("matched"),
+        F.max("tells").alias("tells"),
+        F.min("place").alias("begin"),
+        F.max("place").alias("end"),
     )
     in_order = Window.partitionBy("doc_id", "_key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > F.when(F.col("exact"), 0).otherwise(SHIFT), F.lit(True))
@@ -97,12 +133,15 @@ def scan_licenses(
     merged = spans.groupBy(*row, "span").agg(
         F.min("diagonal").cast("long").alias("place"),
         F.size(F.array_distinct(F.flatten(F.collect_list("matched")))).alias("matched"),
+        F.max("tells").alias("tells"),
+        F.min("begin").alias("begin"),
+        (F.max("end") + GRAM).alias("end"),
     )
     share = F.col("matched") / F.col("runs")
-    good = merged.withColumn("share", share).where(F.when(F.col("exact"), share == 1).otherwise(share >= ENOUGH))
-    by_row = good.groupBy("doc_id", "_key").agg(
-        F.collect_list(F.when(F.col("base"), F.struct("place", "label"))).alias("places"),
-        F.collect_list(F.when(~F.col("base"), F.struct("label", "share"))).alias("found"),
+    good = merged.withColumn("share", share).where(F.when(F.col("exact"), share == 1).otherwise((share >= ENOUGH) & F.col("tells")))
+    by_row = _best(good).groupBy("doc_id", "_key").agg(
+        F.collect_list(F.when(F.col("base"), F.struct("span.place", "span.label"))).alias("places"),
+        F.collect_list(F.when(~F.col("base"), F.struct("span.label", "span.share"))).alias("found"),
     )
     words = keyed.select("doc_id", "_key", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
     found = by_row.select(F.col("doc_id").alias("_id"), F.col("_key").alias("_own"), "places", "found")

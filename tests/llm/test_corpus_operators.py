@@ -358,6 +358,20 @@ def test_short_license_statements_count_in_full_only(spark):
     assert not any(r["places"] for r in got.values())
 
 
+def test_similar_licenses_are_told_apart(spark):
+    from kassenbuch.llm.license_texts import NOTICES
+
+    texts = [(label, text) for label, text in NOTICES.items()]
+    texts += [
+        ("cc-by", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+        ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License."),
+        ("cc-by,gpl", f"{NOTICES['cc-by']} {NOTICES['gpl']}"),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: ",".join(sorted(f["label"] for f in r["found"])) for r in licenses.scan_licenses(df).collect()}
+    assert got == {i: labels for i, (labels, _) in enumerate(texts)}
+
+
 def test_text_statistics_equal_a_plain_count(docs, rows):
     more = docs.sparkSession.createDataFrame([(900, "a b c a b c a\nx\nx\n \n#|x"), (901, "a a a a")], "doc_id long, text string")
     own = [(r[0], r[1]) for r in rows] + [(r[0], r[1]) for r in more.collect()]
