@@ -41,8 +41,8 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def form_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the token ids of all texts to batches of similar length."""
-    return pack(with_token_ids(docs, default_tokenizer()), F.size("ids"))
+    """Deal the token ids of all texts to batches of similar length; each piece carries its ids."""
+    return pack(with_token_ids(docs, default_tokenizer()), F.size("ids"), ids=F.col("ids"))
 
 
 STAGES = [

@@ -65,22 +65,30 @@ def pack(
     max_length: int = MAX_LENGTH,
     buckets: int = BUCKETS,
     batch_tokens: int = BATCH_TOKENS,
+    ids: Column | None = None,
 ) -> DataFrame:
     """Every token of ``docs (doc_id, ...)`` in one piece of one batch.
 
     Texts longer than ``max_length`` are cut into pieces. Returns per piece ``doc_id``,
     ``piece`` (from 0), ``start`` (first token), ``n_tokens``, ``padded_to`` (the bucket's
     bound) and ``batch``. A batch holds pieces of one bucket, at most ``batch_tokens`` with
-    padding, or a single piece. A text without tokens is one piece of length 0. Ids may repeat
-    or be null.
+    padding, or a single piece. A text without tokens is one piece of length 0. Where ``ids``
+    names the array of a text's tokens, each piece carries its own in a column ``ids``. Document
+    ids may repeat or be null.
     """
-    measured = docs.select("doc_id", length.cast("long").alias("length"))
+    carried = [] if ids is None else ["ids"]
+    measured = docs.select("doc_id", length.cast("long").alias("length"), *([] if ids is None else [ids.alias("_all")]))
     last = F.greatest(F.ceil(F.col("length") / max_length).cast("int"), F.lit(1)) - 1
-    pieces = measured.select("doc_id", "length", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
+
+    def cut(piece: Column) -> Column:
+        own = [] if ids is None else [F.slice("_all", piece * max_length + 1, F.lit(max_length)).alias("ids")]
+        return F.struct(piece.alias("piece"), *own)
+
+    pieces = measured.select("doc_id", "length", F.inline(F.transform(F.sequence(F.lit(0), last), cut)))
     start = F.col("piece").cast("long") * max_length
     pieces = materialize(
         pieces.select(
-            "doc_id", "piece", start.alias("start"), F.least(F.col("length") - start, F.lit(max_length)).alias("n_tokens")
+            "doc_id", "piece", start.alias("start"), F.least(F.col("length") - start, F.lit(max_length)).alias("n_tokens"), *carried
         ),
         "text-pieces",
     )

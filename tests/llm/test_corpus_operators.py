@@ -268,6 +268,9 @@ def test_batches_are_measured_in_token_ids(spark, workdir):
             assert r["n_tokens"] <= packing.MAX_LENGTH and r["start"] == r["piece"] * packing.MAX_LENGTH
             sizes[r["doc_id"]] += r["n_tokens"]
         assert sizes == {i: len(ids) for i, ids in want.items()}
+    pieces = corpus_pipeline.form_batches(spark, df, workdir).orderBy("doc_id", "piece").collect()
+    assert all(len(r["ids"]) == r["n_tokens"] for r in pieces)
+    assert {i: sum((r["ids"] for r in pieces if r["doc_id"] == i), []) for i in want} == want
 
 
 def test_main_text_of_pages(spark):
