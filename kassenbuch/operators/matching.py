@@ -225,3 +225,20 @@ def with_candidates(df: DataFrame, rules: AliasRules, key_cols=("file_id", "line
     return df.join(found, keys, "left").withColumn(
         "candidates", F.coalesce(F.col("candidates"), empty_candidates())
     )
+
+
+def with_hits(df: DataFrame, rules: AliasRules, key_cols=("file_id", "line_no")) -> DataFrame:
+    """Add ``hits``: the distinct ``(project, match_key)`` that hit a record, for any number of rules.
+
+    The records carry ``counterparty_key`` and ``memo_key``; copies of a record get equal hits.
+    """
+    kind = "array<struct<project:string,match_key:string>>"
+    if rules.inline is not None:
+        keys = F.struct(F.col("counterparty_key").alias("c"), F.col("memo_key").alias("m"))
+        named = lambda h: F.struct(h["project"].alias("project"), h["match_key"].alias("match_key"))
+        return df.withColumn("hits", let(keys, lambda k: F.transform(hits_col(rules, k["c"], k["m"]), named)))
+    keys = list(key_cols)
+    found = ngram_hits(df, rules.keys, keys).groupBy(*keys).agg(
+        F.collect_set(F.struct("project", "match_key")).alias("hits")
+    )
+    return df.join(found, keys, "left").withColumn("hits", F.coalesce("hits", F.array().cast(kind)))

@@ -26,7 +26,7 @@ from kassenbuch.session import materialize
 
 # One field: a quoted field with doubled inner quotes, or a run without quotes and ';'.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
-WELL_FORMED = "^" + FIELD + "(?:;" + FIELD + ")*+$"
+WELL_FORMED = r"\A" + FIELD + "(?:;" + FIELD + r")*+\z"
 FIELD_AFTER_SEPARATOR = ";(" + FIELD + ")"
 LINE_END = r"\r\n|\r|\n"
 BLANK = r"\A\s*\z"

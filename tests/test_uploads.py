@@ -247,3 +247,10 @@ def test_zero_amount_is_repayment_and_totals_stay_exact(spark):
     assert exact["P"].result_pct == Decimal("-100.00") and exact["Q"].investment == Decimal("0.00")
     narrow = {r.project: r for r in returns_report(ledger, ["project"], "decimal(9,2)").collect()}
     assert narrow["P"].investment is None and narrow["P"].reconciled is None
+
+
+def test_any_character_after_a_closing_quote_is_malformed(spark):
+    lines = [GOLDEN[0], GOLDEN[0][:-3] + '"EUR"\x85', GOLDEN[0] + "\x85"]
+    files = uploads(spark, [export([HEADER, line]) for line in lines])
+    rules = AliasRules.load(spark.createDataFrame(RULES, "project string, alias string"))
+    assert [tuple(r) for r in rejected_of(judge_uploads(files, rules)).select("file_id", "reason").collect()] == [(2, "malformed_record")]
