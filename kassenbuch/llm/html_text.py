@@ -37,7 +37,7 @@ PAGES = 1000
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<svg\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL | re.IGNORECASE,
@@ -45,12 +45,17 @@ TOKEN = re.compile(
 MAIN = {"article", "main"}
 # Elements whose class, id and role speak of the whole page.
 WHOLE = MAIN | {"html", "body"}
-FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "title"}
+FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "title", "button", "select"}
 # Elements that do not end the block of text around them.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
     "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+# Elements of an article that are its content whatever they are called.
+CONTENT = INLINE | {
+    "h1", "h2", "h3", "h4", "h5", "h6", "table", "caption", "colgroup", "thead", "tbody", "tfoot", "tr", "td", "th",
+    "pre", "blockquote", "figure", "math",
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 NAMED = re.compile(
     r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?"""
@@ -58,6 +63,29 @@ NAMED = re.compile(
     r"""|sponsor\w*|subscribe|widget)(?![a-z])""",
     re.IGNORECASE,
 )
+# Inside an article a class name counts only as a whole: one of these words, alone or with words
+# that say nothing of their own ("related-posts", but not "related-work" or "share-price").
+NAMES = {
+    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
+    "cookies", "consent", "disqus", "menu", "navigation", "navbar", "newsletter", "notice", "popup", "promo",
+    "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
+}
+NEUTRAL = {
+    "area", "articles", "bar", "block", "box", "buttons", "container", "content", "form", "icons", "inner", "links",
+    "list", "main", "page", "posts", "section", "site", "slot", "thread", "wrap", "wrapper",
+}
+CLASSES = re.compile(r"""(?<![a-z-])(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+
+
+def _is_named(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is called like furniture."""
+    if not in_article:
+        return bool(NAMED.search(attributes))
+    if name in CONTENT:
+        return False
+    classes = " ".join("".join(found) for found in CLASSES.findall(attributes)).lower().split()
+    parts = [set(re.split("[-_]+", one)) for one in classes]
+    return any(words & NAMES and words <= NAMES | NEUTRAL for words in parts)
 
 
 @dataclass
@@ -76,7 +104,8 @@ def read_page(source: str) -> Page:
     Unclosed elements end with their parent; stray end tags do nothing.
 
     An element named like furniture ("right-sidebar") may also be the frame of the whole page.
-    So names count only beyond those that stand around all of the main text.
+    So names count only beyond those that stand around all of the main text. Inside an article
+    only whole class names count, and never those of headings, tables and inline elements.
     """
     parts: list[str] = []
     # Open elements: name, inside an article, inside furniture, elements around named like furniture.
@@ -97,7 +126,7 @@ def read_page(source: str) -> Page:
         name = (match[3] or "").lower()
         if not name:
             continue
-        named = not match[2] and name not in WHOLE and bool(match[4]) and bool(NAMED.search(match[4]))
+        named = not match[2] and name not in WHOLE and bool(match[4]) and _is_named(name, match[4], stack[-1][1])
         if name in INLINE and not named and not any(name == open_ for open_, *_ in stack):
             continue
         end_block()
