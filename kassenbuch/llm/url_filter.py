@@ -9,6 +9,7 @@ built-in functions; a filter is an array of longs that a scalar subquery puts in
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -95,12 +96,14 @@ def _level(keys: DataFrame, count: int, number: int) -> Level:
     return Level(one.scalar(), size, number)
 
 
-def listed_in_cascade(universe: DataFrame, max_level_keys: int = MAX_LEVEL_KEYS) -> tuple[Column | None, DataFrame]:
-    """Exact membership of ``universe (key, listed)`` as a function of column ``key``.
+def listed_in_cascade(
+    universe: DataFrame, max_level_keys: int = MAX_LEVEL_KEYS
+) -> tuple[Callable[[Column], Column] | None, DataFrame]:
+    """Exact membership of ``universe (key, listed)`` as a function of a column of keys.
 
-    Returns the membership expression, or None if a level would hold over ``max_level_keys``
-    keys; then the listed keys, which are returned too, have to be joined. Keys outside the
-    universe may be reported wrongly.
+    Returns that function, or None if a level would hold over ``max_level_keys`` keys; then
+    the listed keys, which are returned too, have to be joined. Keys outside the universe may
+    be reported wrongly.
     """
     universe = materialize(universe.groupBy("key").agg(F.max("listed").alias("listed")), "url-keys")
     wanted, levels = True, []
@@ -117,31 +120,52 @@ def listed_in_cascade(universe: DataFrame, max_level_keys: int = MAX_LEVEL_KEYS)
         reported = level.reports(F.col("key"))
         left = materialize(left.where((F.col("listed") == wanted) | reported), "url-keys-left")
         wanted = not wanted
-    member = F.lit(len(levels) % 2 == 1)
-    for level in reversed(levels):
-        member = F.when(level.reports(F.col("key")), member).otherwise(F.lit(level.number % 2 == 1))
+
+    def member(key: Column) -> Column:
+        found = F.lit(len(levels) % 2 == 1)
+        for level in reversed(levels):
+            found = F.when(level.reports(key), found).otherwise(F.lit(level.number % 2 == 1))
+        return found
+
     return member, universe.where("listed").select("key")
 
 
-def judge_urls(pages: DataFrame, listed_names: str = LISTED_NAMES, rules=RULES) -> DataFrame:
+def listed_hosts(entries: DataFrame) -> DataFrame:
+    """Distinct hosts of a list with the column ``url``, whose entries are urls or bare hosts."""
+    url = F.col("url")
+    full = F.when(url.contains("://"), url).otherwise(F.concat(F.lit("//://"), url))
+    return entries.select(host_and_path(full)[0].alias("key")).where("key != ''").distinct()
+
+
+def judge_urls(
+    pages: DataFrame, listed: DataFrame | None = None, listed_names: str = LISTED_NAMES, rules=RULES
+) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
     The longest fitting rule decides; without one, listed hosts are blocked and all others
-    allowed. Null urls and urls without ``://`` have an empty host and are allowed. Columns
-    that already have one of these names are replaced.
+    allowed. ``listed`` holds urls or hosts in its column ``url``; a null or repeated entry
+    changes nothing. Without such a table, hosts whose names match ``listed_names`` are the
+    list. Null urls and urls without ``://`` have an empty host and are allowed. Columns that
+    already have one of the four names are replaced.
     """
     host, path = host_and_path(F.col("url"))
     pages = pages.withColumns({"host": host, "path": path})
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
-    hosts = pages.select(F.col("host").alias("key"), F.col("host").rlike(listed_names).alias("listed"))
-    member, listed = listed_in_cascade(hosts)
-    if member is None:
-        keyed = pages.withColumn("key", F.col("host")).join(listed.withColumn("_listed", F.lit(True)), "key", "left")
-        member = F.coalesce("_listed", F.lit(False))
+    hosts = pages.select(F.col("host").alias("key"))
+    if listed is None:
+        hosts = hosts.withColumn("listed", F.col("key").rlike(listed_names))
     else:
-        keyed = pages.withColumn("key", F.col("host"))
-    own = F.when(member, "block").otherwise("allow")
-    return keyed.withColumns({"rule": rule, "verdict": F.coalesce(verdict, own)})
+        marked = listed_hosts(listed).withColumn("_on_list", F.lit(True))
+        hosts = hosts.distinct().join(marked, "key", "left").select("key", F.col("_on_list").isNotNull().alias("listed"))
+    member, blocked = listed_in_cascade(hosts)
+    if member is None:
+        blocked = blocked.select(F.col("key").alias("host"), F.lit("block").alias("_own"))
+        judged = pages.join(blocked, "host", "left").withColumns(
+            {"rule": rule, "verdict": F.coalesce(verdict, "_own", F.lit("allow"))}
+        )
+        return judged.select(*[F.col(f"`{c}`") for c in pages.columns if c not in ("rule", "verdict")], "rule", "verdict")
+    own = F.when(member(F.col("host")), "block").otherwise("allow")
+    return pages.withColumns({"rule": rule, "verdict": F.coalesce(verdict, own)})
 
 
 def judged_urls(spark, sf_dir: str) -> DataFrame:
