@@ -41,6 +41,8 @@ FORMAT = (
 class PieceEncoder:
     """A byte-level tokenizer that encodes every distinct piece of text once.
 
+    Special tokens that stand in a text get their own ids, as the library does by default.
+
     The tokenizer never joins a non-space character with white space after it, so a text may
     be cut there and the ids of its pieces joined.
     """
@@ -49,7 +51,6 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     @staticmethod

@@ -201,7 +201,7 @@ def test_token_files_round_trip(spark, docs, rows, empty, workdir):
     tokens.write_token_ids(docs.select("doc_id", "text").unionByName(more), path, f"{workdir}/ids")
     got = tokens.document_checksums(tokens.read_token_ids(spark, f"{workdir}/ids")).orderBy("start").collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    assert tokenizer.encode(odd[4], add_special_tokens=False).ids.count(tokenizer.token_to_id("<|endoftext|>")) == 1
     ids = [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for _, t in own]
     want = sorted((str(i), len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for (i, _), x in zip(own, ids))
     assert sorted((str(r[0]), r[2], r[3]) for r in got) == want
@@ -230,6 +230,23 @@ def test_url_rules_and_cascade(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_listed_hosts_are_blocked_exactly(spark, monkeypatch):
+    rng = random.Random(4)
+    hosts = [f"{rng.randrange(16**6):06x}.example.net" for _ in range(4000)]
+    listed = set(rng.sample(hosts, 700))
+    rows = [(i, f"https://{h.upper()}/a?b", "own", "clash") for i, h in enumerate(hosts)] + [(None, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, key string, rule string")
+    entries = [(h if i % 2 else f"http://{h}/x",) for i, h in enumerate(sorted(listed))]
+    entries = spark.createDataFrame(entries + [(None,), ("",), ("absent.example",)] + entries[:9], "url string")
+    for most in (url_filter.MAX_LEVEL_KEYS, 10):
+        monkeypatch.setattr(url_filter.listed_in_cascade, "__defaults__", (most,))
+        judged = url_filter.judge_urls(pages, entries)
+        assert sorted(judged.columns) == ["host", "key", "page_id", "path", "rule", "url", "verdict"]
+        got = judged.collect()
+        assert len(got) == len(rows) and {r["key"] for r in got} == {"own", None}
+        assert {r["host"] for r in got if r["verdict"] == "block"} == listed
+
+
 def test_bucket_bounds_are_the_best():
     from itertools import combinations
 
@@ -328,6 +345,11 @@ def test_notices_of_a_large_host_are_found_across_all_pages(spark):
         ("<p>long main text</p><div class=sidebar><article>short</article></div>", "long main text"),
         ("<div class='page sidebar'><p>a</p><div class=comments>c</div></div>", "a"),
         ("<article>a<svg class='x'/> b <svg><title>t</title></svg>c</article>", "a b c"),
+        ("<article><h2 id='related-work'>a</h2><h2 id=comments-on-style class=menu>b</h2></article>", "a b"),
+        ("<article><pre><code>a <span class='hljs-comment'>b</span></code></pre></article>", "a b"),
+        ("<article><div class='share-price'>a</div><table class='menu-table menu'><tr><td>b</table></article>", "a b"),
+        ("<article>a<div class='wide related-posts'>x</div><p class=advert>x</p><div class=cookie_notice>x</div>b</article>", "a b"),
+        ("<article><div><button>x</div><p>a<select><option>x</select>b</article>", "a b"),
     ],
 )
 def test_names_of_frames_do_not_empty_a_page(source, text):
