@@ -8,15 +8,13 @@ whole file fail.
 
 Up to ``MAX_INLINE_RULES`` distinct keys are compiled into one generated expression that
 every task evaluates on its own rows. Larger rule tables match records by an exact
-equi-join on short substrings (``ngram_hits``). Only uploads that arrive as a stream are
-tested against one array of all rules, since a stream cannot join itself that way.
+equi-join on short substrings (``ngram_hits``). Streams are matched batch by batch the same way.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -83,13 +81,6 @@ class AliasRules:
             return cls(keys, None)
         return cls(keys, tuple(sorted((r["project"], r["match_key"]) for r in rows)))
 
-    @cached_property
-    def as_array(self) -> Column:
-        """All rule keys as one constant ``ARRAY<STRUCT<project, match_key>>``."""
-        rows = [{"project": r["project"], "match_key": r["match_key"]} for r in self.keys.toLocalIterator()]
-        text = json.dumps(sorted(rows, key=lambda r: (r["project"], r["match_key"])))
-        return F.from_json(F.lit(text), "array<struct<project:string,match_key:string>>")
-
     def broadcast_if_bounded(self, df: DataFrame) -> DataFrame:
         """Broadcast a table derived from the rules (at most one row per rule key) when
         the rule table is proven small; otherwise leave the join strategy to the planner."""
@@ -105,11 +96,7 @@ class AliasRules:
 def candidates_col(rules: AliasRules, cp_key: Column, memo_key: Column) -> Column:
     """ARRAY<STRING> of distinct candidate projects, sorted ascending."""
     if rules.inline is None:
-        hits = F.filter(
-            rules.as_array,
-            lambda r: cp_key.contains(r["match_key"]) | memo_key.contains(r["match_key"]),
-        )
-        return F.array_sort(F.array_distinct(F.transform(hits, lambda r: r["project"])))
+        raise ValueError("rule table too large to inline; use ngram_hits")
     items = []
     for project, keys in rules.by_project():
         hit = reduce(or_, [cp_key.contains(k) | memo_key.contains(k) for k in keys])

@@ -220,7 +220,7 @@ def judge_uploads(
     when accepted). With ``rules=None`` no project is matched and ``ambiguous`` is NULL.
     ``content`` is dropped. A rule table too large to compile is joined to the records.
     """
-    if rules is not None and rules.inline is None and not uploads.isStreaming:
+    if rules is not None and rules.inline is None:
         return match_judged(judge_uploads(uploads, None, fmt), rules.keys)
     keep = [c for c in uploads.columns if c != "content"]
     verdict = let(F.decode("content", fmt.charset), lambda text: _judge(text, rules, fmt))

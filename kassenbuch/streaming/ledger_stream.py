@@ -4,6 +4,7 @@ and keep the totals per project current."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.report import TOTAL_TYPE, cash_flow_aggs
@@ -39,19 +40,19 @@ def ledger_stream(
     is replayed and overwrites its own partial output.
     """
     alias_rules = AliasRules.load(rules)
-    judged = judge_uploads(read_arrivals(spark, source, UPLOAD_SCHEMA, files_per_batch), alias_rules)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows = tagged_of(batch, extra=["uploaded_at"]).select(
+        judged = judge_uploads(batch, alias_rules).persist()
+        rows = tagged_of(judged, extra=["uploaded_at"]).select(
             "file_id", "uploaded_at", "booking_date", "amount", "memo", "project"
         )
         write_batch(rows, ledger_path, batch_id)
-        write_batch(rejected_of(batch), rejected_path, batch_id)
-        batch.unpersist()
+        write_batch(rejected_of(judged), rejected_path, batch_id)
+        judged.unpersist()
 
     q = (
-        judged.writeStream.foreachBatch(sink)
+        read_arrivals(spark, source, UPLOAD_SCHEMA, files_per_batch)
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -74,20 +75,19 @@ def project_totals_stream(
 ) -> None:
     """Keep per-project investment, repayment and net totals over arriving uploads.
 
-    The running sums are streaming aggregation state kept in ``checkpoint``; after every
-    batch the complete totals table is published to ``totals_path`` (replaced whole), so
-    a restart neither counts an upload twice nor skips one.
+    Each batch is judged like the ledger's and leaves its sums below ``totals_path``;
+    ``read_totals`` adds them up. A batch that is run again after a stop replaces its own
+    sums, so a restart neither counts an upload twice nor skips one.
     """
     alias_rules = AliasRules.load(rules)
-    judged = judge_uploads(read_arrivals(spark, source, UPLOAD_SCHEMA, files_per_batch), alias_rules)
-    totals = tagged_of(judged).groupBy("project").agg(*cash_flow_aggs("amount", TOTAL_TYPE))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_path)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sums = tagged_of(judge_uploads(batch, alias_rules)).groupBy("project").agg(*cash_flow_aggs())
+        write_batch(sums, totals_path, batch_id)
 
     q = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        read_arrivals(spark, source, UPLOAD_SCHEMA, files_per_batch)
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -96,4 +96,6 @@ def project_totals_stream(
 
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    return read_written(spark, totals_path, TOTALS_SCHEMA)
+    """Totals per project over all batches."""
+    sums = read_written(spark, totals_path, TOTALS_SCHEMA + ", batch_id BIGINT").groupBy("project")
+    return sums.agg(*[F.sum(c).cast(TOTAL_TYPE).alias(c) for c in ("investment", "repayment", "net")])
