@@ -17,6 +17,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps of a finished task; the worker lives on with other work."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
 ) -> DataFrame:
@@ -26,6 +31,7 @@ def map_batches(
         for batch in batches:
             if batch.num_rows and (out := work(batch)) is not None:
                 yield out
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

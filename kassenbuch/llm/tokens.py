@@ -21,16 +21,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kassenbuch.llm.tables import map_batches, table
+from kassenbuch.llm import words as W
+from kassenbuch.llm.tables import map_batches, release_memory, table
 from kassenbuch.session import fresh_path
 
 BLOCK = 4096
 SEGMENT_IDS = 2_000_000
 # Distinct pieces of text whose ids a worker remembers.
-MEMORY = 400_000
-# Texts with longer runs of white space, or a space before a line end, are split with care.
-_RUNS = re.compile(r"\s\s(?:\s|\Z)| \n")
-_BEFORE_RUN = re.compile(r"(?<=\S)(?=\s)")
+MEMORY = 200_000
+# Words that the tokenizer gets as one text.
+TOGETHER = 500
+# Bytes of text whose pieces are looked up together.
+SLICE_BYTES = 2 << 20
+_WORD = re.compile(r" ?\S+")
+_LETTER = W.LETTERS & (np.arange(256) >= 0x41) & (np.arange(256) < 0x80)
+_MARK = np.isin(np.arange(256), list(b".,;:!?'\")"))
+# The last two bytes of white space outside ASCII. Some other characters share them.
+_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A]), np.isin(
+    np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
+)
 
 FORMAT = (
     "part int, before long, bits int, n_ids long, doc_ids array<long>, ends array<long>,"
@@ -38,46 +47,78 @@ FORMAT = (
 )
 
 
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bytes where pieces start: every text, white space after any other character, and
+    punctuation after a letter."""
+    space = ~W.NOT_SPACE[data]
+    starts = np.zeros(len(data) + 1, np.bool_)
+    starts[1:-1] = space[1:] & ~space[:-1]
+    starts[2:-1] &= ~(_WIDE_SPACE[0][data[:-2]] & _WIDE_SPACE[1][data[1:-1]])
+    starts[1:-1] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+    starts[offsets] = True
+    return np.flatnonzero(starts[:-1])
+
+
 class PieceEncoder:
     """A byte-level tokenizer that encodes every distinct piece of text once.
 
     Special tokens that stand in a text get their own ids, as the library does by default.
 
-    The tokenizer never joins a non-space character with white space after it, so a text may
-    be cut there and the ids of its pieces joined.
+    The tokenizer must never join a non-space character with white space after it, or a
+    letter with one of ``.,;:!?'")`` after it, so that a text may be cut there and the ids of
+    its pieces joined; nor may special tokens hold such a place. For the same reason, unknown
+    words are encoded many at a time, with a line end between them.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        (self.line_end,) = self._ids(["\n"])[0]
+        # Pieces seen lately, and those of the time before, which are forgotten if not seen again.
         self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """Pieces of a text; all but the first stand for a space before them or begin with
-        a line end. A piece after a zero byte is taken as it is."""
-        if _RUNS.search(text) or "\0" in text:
-            return ["\0" + piece for piece in _BEFORE_RUN.split(text)]
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return ["\0" + first, *rest]
-
-    @staticmethod
-    def _written(piece: str) -> str:
-        return piece[1:] if piece[:1] == "\0" else piece if piece[:1] == "\n" else " " + piece
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        split = [self._pieces(text) for text in texts]
-        missing = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(missing) > MEMORY:
-            self.known = {}
-            missing = list(set().union(*split))
-        encoded = self.tokenizer.encode_batch_fast(list(map(self._written, missing)), add_special_tokens=False)
-        for piece, one in zip(missing, encoded):
-            self.known[piece] = np.array(one.ids, "<u4").tobytes()
-        for pieces in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
+        self.earlier: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(one.ids, "<u4") for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        words, others = [], []
+        for piece in pieces:
+            (words if _WORD.fullmatch(piece) else others).append(piece)
+        # One group after the other: the library's results take far more memory than the ids.
+        for at in range(0, len(words), TOGETHER):
+            group = words[at : at + TOGETHER]
+            (ids,) = self._ids(["\n".join(group)])
+            ends = (4 * np.flatnonzero(ids == self.line_end)).tolist()
+            raw = ids.tobytes()
+            own = [raw[a:b] for a, b in zip([0, *(end + 4 for end in ends)], [*ends, len(raw)])]
+            self.known.update(zip(group, own, strict=True))
+        for at in range(0, len(others), TOGETHER):
+            group = others[at : at + TOGETHER]
+            self.known.update(zip(group, (ids.tobytes() for ids in self._ids(group))))
+
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces."""
+        if len(self.known) > MEMORY // 2:
+            self.known, self.earlier = {}, self.known
+        unseen = [piece for piece in pieces if piece not in self.known]
+        self.known.update((piece, self.earlier[piece]) for piece in unseen if piece in self.earlier)
+        self._learn([piece for piece in unseen if piece not in self.earlier])
+        return [self.known[piece] for piece in pieces]
+
+    def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Runs of texts ``(first, last, ids, ends)``; text i has ``ids[ends[i]:ends[i + 1]]``."""
+        for first, last, data, offsets in W.text_slices(column, SLICE_BYTES):
+            starts = piece_starts(data, offsets)
+            cuts = np.append(starts, len(data)).astype(np.int32)
+            pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+            found = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            lists = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(found), np.int32))
+            lists = lists.take(pieces.indices)
+            ends = lists.offsets.to_numpy()[np.searchsorted(starts, offsets)]
+            yield first, last, lists.values.to_numpy().view("<u4"), ends
 
 
 _ENCODERS: dict[int, PieceEncoder] = {}
@@ -141,12 +182,10 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                few = batch.slice(at, 256)
-                ids = list(encoder.encode([text or "" for text in few.column("text").to_pylist()]))
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids).view(np.int32))
-                yield pa.record_batch({"doc_id": few.column("doc_id"), "ids": lists})
+            for first, last, ids, ends in encoder.encode(batch.column("text")):
+                lists = pa.ListArray.from_arrays(ends, ids.view(np.int32))
+                yield pa.record_batch({"doc_id": batch.column("doc_id")[first:last], "ids": lists})
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -168,7 +207,7 @@ def write_token_ids(docs: DataFrame, tokenizer_file: str, path: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
-        doc_ids, parts, size = [], [], 0
+        doc_ids, doc_ends, parts, size = [], [], [], 0
 
         def segment() -> pa.RecordBatch:
             ids = np.concatenate(parts)
@@ -179,24 +218,22 @@ def write_token_ids(docs: DataFrame, tokenizer_file: str, path: str, end_id: int
                 "bits": bits,
                 "n_ids": len(ids),
                 "doc_ids": doc_ids,
-                "ends": np.cumsum([len(p) for p in parts]).tolist(),
+                "ends": doc_ends,
                 "block_at": starts,
                 "packed": packed,
             }
             return pa.RecordBatch.from_pylist([row], SCHEMA)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                few = batch.slice(at, 256)
-                texts = [text or "" for text in few.column("text").to_pylist()]
-                for doc_id, ids in zip(few.column("doc_id").to_pylist(), encoder.encode(texts)):
-                    doc_ids.append(doc_id)
-                    parts.append(np.append(ids, np.uint32(end_id)))
-                    size += len(parts[-1])
-                    if size >= SEGMENT_IDS:
-                        yield segment()
-                        before += size
-                        doc_ids, parts, size = [], [], 0
+            for first, last, ids, ends in encoder.encode(batch.column("text")):
+                doc_ids += batch.column("doc_id")[first:last].to_pylist()
+                parts.append(np.insert(ids, ends[1:], np.uint32(end_id)))
+                doc_ends += (size + ends[1:] + np.arange(1, len(ends))).tolist()
+                size += len(parts[-1])
+                if size >= SEGMENT_IDS:
+                    yield segment()
+                    before += size
+                    doc_ids, doc_ends, parts, size = [], [], [], 0
         if parts:
             yield segment()
 

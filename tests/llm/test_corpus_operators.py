@@ -189,6 +189,24 @@ def test_bit_packing_round_trip(bits):
     assert (tokens.unpack_bits(packed, bits, len(ids), starts, 4000, 9000) == ids[4000:9000]).all()
 
 
+def test_pieces_have_the_ids_of_whole_texts(monkeypatch):
+    import random
+
+    import pyarrow as pa
+
+    monkeypatch.setattr(tokens, "MEMORY", 2000)
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 5000)
+    with open(tokens.default_tokenizer(), encoding="utf-8") as file:
+        encoder = tokens.PieceEncoder(file.read())
+    pick = random.Random(11)
+    parts = [*"ab.,1!?'\")  \n\n\t\r\x1c\x85\xa0\u2003\u3000\u00e9\u4e2d\u0420\u00a3\u200b\0", "<|endoftext|>", "'s", "  "]
+    texts = [None, "", *("".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(20_000))]
+    want = [one.ids for one in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    runs = encoder.encode(pa.array(texts))
+    got = [ids[a:b].tolist() for _, _, ids, ends in runs for a, b in zip(ends[:-1], ends[1:])]
+    assert got == want
+
+
 def test_token_files_round_trip(spark, docs, rows, empty, workdir):
     from tokenizers import Tokenizer
 
