@@ -117,3 +117,18 @@ def test_spellings_of_one_counterparty_form_a_cluster(spark, workdir):
     table = spark.createDataFrame(records, "file_id long, line_no int, account_id long, counterparty string")
     table.write.parquet(f"{workdir}/statement_rows.parquet")
     assert rows(counterparty_entity_clusters(spark, workdir)) == [("mueller", ["MUELLER", "Müller GmbH"], 3, 2)]
+
+
+def test_account_ledger_reads_each_upload_once(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(content):
+        read.add(1)
+        return content
+
+    files = uploads(spark, [file(SOLAR), file(BOTH), file(WIND)]).withColumn("account_id", F.lit(1).cast("long"))
+    rules = spark.createDataFrame([(1, "Sun", "solar"), (1, "Wind", "wind")], "account_id long, project string, alias string")
+    write_account_ledger(files.withColumn("content", counted("content")), rules, f"{workdir}/out")
+    assert spark.read.parquet(f"{workdir}/out/ledger").count() == 2
+    assert read.value == 3
