@@ -29,7 +29,7 @@ def ledger_stream(
     ledger_path: str,
     rejected_path: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     timeout_s: float | None = None,
 ) -> None:
     """Process every upload that has arrived in ``source`` and stop (available-now).
@@ -70,7 +70,7 @@ def project_totals_stream(
     rules: DataFrame,
     totals_path: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     timeout_s: float | None = None,
 ) -> None:
     """Keep per-project investment, repayment and net totals over arriving uploads.

@@ -55,7 +55,7 @@ def overdue_repayments_stream(
     checkpoint: str,
     patience: int = PATIENCE_DAYS,
     redelivery_horizon: str | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     timeout_s: float | None = None,
 ) -> None:
     """Raise, correct and withdraw alerts while landed rows stream in (available-now run).
