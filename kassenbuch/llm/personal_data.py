@@ -42,7 +42,6 @@ CUES = {
     "mail": r"\b(?:e-?mail|contact|write|kontakt|schreib|courriel|correo)",
     "number": r"\b(?:order|invoice|isbn|version|number|no\.?|nr\.?|id|rechnung|facture|factura|date)\W*$",
 }
-MAX_TRAINING_SPANS = 20_000
 PRECISION = 0.98  # least share of right redactions among held-out spans of a kind
 
 
@@ -162,13 +161,13 @@ def _before(text: Column, span: Column) -> Column:
     return F.substring(text, start + 1, span["start"] - start)
 
 
-def training_spans(docs: DataFrame, most: int = MAX_TRAINING_SPANS) -> DataFrame:
+def training_spans(docs: DataFrame) -> DataFrame:
     """Spans with a label: proposals of the wide patterns, and respelt copies of sure ones.
 
     A proposal is right if a strict span overlaps it. Right phone numbers are added without
     their country code, and right mail addresses with "at" and "dot". The digits of
-    phone numbers written as dates, versions and plain numbers are added as wrong ones. At
-    most ``most`` proposals are used, those with the smallest hashes.
+    phone numbers written as dates, versions and plain numbers are added as wrong ones. All
+    proposals of the corpus count; ``n`` tells how often equal ones occur.
     """
     text = F.coalesce("text", F.lit(""))
     spans = F.explode(
@@ -185,8 +184,8 @@ def training_spans(docs: DataFrame, most: int = MAX_TRAINING_SPANS) -> DataFrame
             ),
         )
     )
-    sample = docs.select(spans.alias("s")).select("s.*").orderBy(F.xxhash64("found", "before"), "found", "before")
-    sample = materialize(sample.limit(most), "personal-spans")
+    every = docs.select(spans.alias("s")).select("s.*").groupBy("kind", "found", "before", "right")
+    every = materialize(every.agg(F.count("*").alias("n")), "personal-spans")
     respelt = {
         ("phone", 1): [(r"^\+[0-9]{1,3}\x20?", ""), (r"^\+", "00")],
         ("email", 1): [("@", " at "), ("@", "(at)"), ("@", "[at]")],
@@ -196,7 +195,7 @@ def training_spans(docs: DataFrame, most: int = MAX_TRAINING_SPANS) -> DataFrame
             (r"\D+", "."),
         ],
     }
-    rows = sample
+    rows = every
     for (kind, right), changes in respelt.items():
         for pattern, to in changes:
             new = F.regexp_replace("found", pattern, to)
@@ -204,30 +203,32 @@ def training_spans(docs: DataFrame, most: int = MAX_TRAINING_SPANS) -> DataFrame
                 new = F.regexp_replace(new, r"\.(?=[A-Za-z]+\z)|\.(?=[A-Za-z-]+\.[A-Za-z]+\z)", to.replace("at", "dot"))
             if pattern == r"\D+":
                 new = F.ltrim(new, F.lit("."))
-            copies = sample.where((F.col("kind") == kind) & (F.col("right") == 1))
+            copies = every.where((F.col("kind") == kind) & (F.col("right") == 1))
             rows = rows.unionByName(copies.withColumn("found", new).withColumn("right", F.lit(right)))
     return rows
 
 
-def learn_detector(docs: DataFrame, most: int = MAX_TRAINING_SPANS, precision: float = PRECISION) -> Detector:
-    """Boosted trees from the spans of a corpus, with thresholds from a held-out third.
+def learn_detector(docs: DataFrame, precision: float = PRECISION) -> Detector:
+    """Boosted trees from all spans of a corpus, with thresholds from a held-out third.
 
-    A corpus without right and wrong spans gives a detector that adds none.
+    Spans that look the same to the trees are learned from as one row with their number as weight. A corpus without right and wrong spans gives a detector that adds none.
     """
-    rows = training_spans(docs, most).select(
+    rows = training_spans(docs).select(
         "kind",
         features(F.col("kind"), F.col("found"), F.col("before")).alias("x"),
         F.col("right").cast("double").alias("label"),
         (F.xxhash64("found", "before") % 3 == 0).alias("held"),
+        "n",
     )
-    rows = materialize(rows, "personal-features")
+    alike = rows.groupBy("kind", "x", "label", "held").agg(F.sum("n").cast("double").alias("n"))
+    rows = materialize(alike, "personal-features")
     learn = rows.where(~F.col("held"))
     if learn.select("label").distinct().count() < 2:
         return Detector()
-    learner = GBTClassifier(featuresCol="v", labelCol="label", maxIter=10, maxDepth=4, stepSize=0.3, seed=1)
-    trees = learner.fit(learn.select(array_to_vector("x").alias("v"), "label")).toDebugString
-    scores = rows.where("held").select("kind", F.round(Detector(trees).score(F.col("x")), 6).alias("score"), "label")
-    counts = scores.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    learner = GBTClassifier(featuresCol="v", labelCol="label", weightCol="n", maxIter=10, maxDepth=4, stepSize=0.3, seed=1)
+    trees = learner.fit(learn.select(array_to_vector("x").alias("v"), "label", "n")).toDebugString
+    scores = rows.where("held").select("kind", F.round(Detector(trees).score(F.col("x")), 6).alias("score"), "label", "n")
+    counts = scores.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("all"))
     thresholds: dict[str, float] = {}
     totals: dict[str, tuple[float, int]] = {}
     # At most one row for each leaf combination of the trees and each kind.

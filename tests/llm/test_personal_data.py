@@ -97,3 +97,10 @@ def test_little_to_learn_from(spark, texts):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     detector = personal.learn_detector(docs)
     assert personal.redact_personal_data(docs, detector).count() == len(texts)
+
+
+def test_every_span_of_a_large_corpus_counts(spark):
+    number = F.concat(F.lit("order 0"), F.lpad(F.col("id").cast("string"), 8, "1"))  # made up for the test
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), number.alias("text"))
+    docs = docs.unionByName(docs.where("doc_id < 5"))
+    assert personal.training_spans(docs).agg(F.sum("n")).first()[0] == 21_005
