@@ -1,5 +1,6 @@
 """Edge tables for money, dates, match keys and the simple return."""
 
+import time
 from decimal import Decimal
 
 import pytest
@@ -30,6 +31,21 @@ def test_invalid_money(spark):
         assert r.ok is False and r.v is None, r.t
 
 
+def test_money_texts_cost_no_errors(spark):
+    """Reading a text takes microseconds, whether it is a plain number or has more after it."""
+    texts = spark.range(0, 80000, 1, 4).select(F.concat("id", F.lit(",25"), F.when(F.col("id") % 2 == 0, " EUR").otherwise("")).alias("t"))
+
+    def seconds(value):
+        took = []
+        for _ in range(3):
+            start = time.perf_counter()
+            texts.agg(F.count(value)).collect()
+            took.append(time.perf_counter() - start)
+        return min(took)
+
+    assert seconds(parse_money("t")) < 5 * seconds(money_text_valid("t")) + 0.3
+
+
 DATES = [
     ("02.01.2024", "2024-01-02"), ("29.02.2024", "2024-02-29"), ("31.02.2024", None),
     ("2024-01-02", None), (None, None), ("1.2.2024", None), ("01.02.24", None),
