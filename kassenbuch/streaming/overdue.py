@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kassenbuch.operators.landed import ledger_of_notable, ledger_view, notable_records, rejected_of_notable
+from kassenbuch.operators.landed import ledger_of_notable, ledger_view, rejected_of_notable
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.report import TOTAL_TYPE
 from kassenbuch.sources.tables import read_written
 from kassenbuch.streaming.common import ROWS_SCHEMA, read_arrivals, run, write_batch
-from kassenbuch.streaming.landed_stream import LANDED_REJECTED_SCHEMA, first_deliveries
+from kassenbuch.streaming.landed_stream import LANDED_REJECTED_SCHEMA, first_deliveries, new_records
 
 PATIENCE_DAYS = 100
 HOLDING = ["account_id", "project"]
@@ -71,10 +71,10 @@ def overdue_repayments_stream(
     base = output.rstrip("/")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        notable = notable_records(batch, alias_rules)
-        rejected = rejected_of_notable(notable)
-        write_batch(rejected, f"{base}/rejected", batch_id)
+        if redelivery_horizon:
+            batch.persist()  # else every reading of it would go through the keys kept for the horizon
+        notable = new_records(spark, batch, batch_id, alias_rules, checkpoint, redelivery_horizon)
+        rejected = spark.read.parquet(write_batch(rejected_of_notable(notable), f"{base}/rejected", batch_id))
         ledger = ledger_view(ledger_of_notable(notable, rejected)).where(
             "booking_date is not null and amount is not null"
         )
