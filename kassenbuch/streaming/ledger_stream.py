@@ -10,7 +10,7 @@ from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.report import TOTAL_TYPE, cash_flow_aggs
 from kassenbuch.operators.uploads import judge_uploads, rejected_of, tagged_of
 from kassenbuch.sources.tables import read_written
-from kassenbuch.streaming.common import UPLOAD_SCHEMA, read_arrivals, run, write_batch
+from kassenbuch.streaming.common import UPLOAD_SCHEMA, read_arrivals, run, spread, write_batch
 
 LEDGER_SCHEMA = (
     "file_id BIGINT, uploaded_at TIMESTAMP_NTZ, booking_date DATE, amount DECIMAL(9,2), "
@@ -82,8 +82,10 @@ def project_totals_stream(
     alias_rules = AliasRules.load(rules)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sums = tagged_of(judge_uploads(batch, alias_rules)).groupBy("project").agg(*cash_flow_aggs())
-        write_batch(sums, totals_path, batch_id)
+        # Kept, so that the filters on the records do not judge every upload again.
+        judged = judge_uploads(spread(batch), alias_rules).select("file_id", "reason", "records").persist()
+        write_batch(tagged_of(judged).groupBy("project").agg(*cash_flow_aggs()), totals_path, batch_id)
+        judged.unpersist()
 
     q = (
         read_arrivals(spark, source, UPLOAD_SCHEMA, files_per_batch)
