@@ -42,7 +42,7 @@ def ledger_stream(
     alias_rules = AliasRules.load(rules)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_uploads(batch, alias_rules).persist()
+        judged = judge_uploads(spread(batch), alias_rules).persist()
         rows = tagged_of(judged, extra=["uploaded_at"]).select(
             "file_id", "uploaded_at", "booking_date", "amount", "memo", "project"
         )

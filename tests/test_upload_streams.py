@@ -27,7 +27,7 @@ def test_streams_with_thousands_of_rules_equal_the_batch_jobs(spark, workdir):
     assert rows(rejected) == rows(rejected_of(judged).select("file_id", "reason"))
 
 
-@pytest.mark.parametrize("job", ["project_totals_stream"])
+@pytest.mark.parametrize("job", ["ledger_stream", "project_totals_stream"])
 def test_uploads_of_one_file_are_judged_by_many_tasks(spark, workdir, monkeypatch, job):
     tasks = []
 
