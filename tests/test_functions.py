@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kassenbuch.functions import match_key, money_text_valid, parse_dotted_date, parse_money, simple_return_pct
+from kassenbuch.plans import landed as plans
+from tests.test_rule_review import landed
 
 MONEY = [
     ("1.234,56", "1234.56"), ("-1.000,00", "-1000.00"), ("7", "7.00"), (",5", "0.50"),
@@ -87,3 +89,13 @@ def test_simple_return(spark, investment, repayment, want):
     )
     got = df.select(simple_return_pct(F.col("i"), F.col("r")).alias("p")).first().p
     assert got == (Decimal(want) if want is not None else None)
+
+
+@pytest.mark.parametrize("job", ["money_precision", "normalize_amounts", "normalize_dates"])
+def test_copies_are_dropped_without_sorting_all_rows(spark, workdir, job):
+    rows = [(1, 1, 1, "01.07.2024", "sun", "", "1,00", "5,00")] * 2
+    landed(spark, rows).write.parquet(f"{workdir}/statement_rows.parquet")
+    df = getattr(plans, job)(spark, workdir)
+    assert df.count() == 1
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
