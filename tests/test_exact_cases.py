@@ -10,6 +10,7 @@ from kassenbuch.functions import parse_money
 from kassenbuch.operators.matching import AliasRules
 from kassenbuch.operators.sequence import rank_in_groups
 from kassenbuch.operators.uploads import judge_uploads, rejected_of, split_fields, tagged_of
+from kassenbuch.operators import xirr
 from kassenbuch.operators.xirr import solve_rate
 
 HEADER = "Buchung;Valuta;Auftraggeber/Empfänger;Buchungstext;Verwendungszweck;Saldo;Währung;Betrag;Währung"
@@ -66,3 +67,19 @@ def test_ranking_keeps_every_row_of_a_large_group(spark):
 def test_rates_next_to_both_ends_are_found():
     assert abs(solve_rate(np.array([0.0, 1.0]), np.array([-100.0, 1099.9])) - 9.999) < 1e-9
     assert abs(solve_rate(np.array([0.0, 1.0]), np.array([-100.0, 1.01])) + 0.9899) < 1e-9
+
+
+def test_rates_are_found_without_reading_the_whole_grid(monkeypatch):
+    read, npv = [], xirr.npv
+    monkeypatch.setattr(xirr, "npv", lambda rates, *flows: read.append(len(rates)) or npv(rates, *flows))
+    random = np.random.default_rng(7)
+    for _ in range(50):
+        years = np.arange(20) * 0.2
+        amounts = np.append(random.normal(-20, 60, 19), 500.0)
+        values = npv(xirr.GRID, years, amounts)
+        k = np.nonzero(np.sign(values[:-1]) != np.sign(values[1:]))[0]
+        read.clear()
+        rate = solve_rate(years, amounts)
+        assert sum(read) < xirr.GRID_POINTS / 2
+        assert (rate is None) == (len(k) == 0)
+        assert rate is None or any(xirr.GRID[i] <= rate <= xirr.GRID[i + 1] for i in k)
