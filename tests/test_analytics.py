@@ -344,3 +344,34 @@ def test_command_line_landed_reports(spark, tables, workdir):
     assert sorted(tuple(r) for r in written.collect()) == sorted(
         tuple(r) for r in landed.landed_report(spark, tables).collect()
     )
+
+
+def test_suggestions_write_counts_and_not_every_feature(spark):
+    # Invented payments: 300 with the same ten words, each with a number of its own.
+    words = " ".join(f"posten{c}" for c in "abcdefghij")
+    kind = (
+        "file_id long, line_no int, account_id long, landed_at timestamp_ntz, booking_date string, value_date string, "
+        "counterparty string, posting_text string, memo string, balance string, balance_currency string, "
+        "amount string, amount_currency string"
+    )
+    texts = [f"{words} {1000 + n}" if n % 3 else f"windpark {1000 + n}" for n in range(300)]
+    rows = spark.createDataFrame(
+        [(1, n, 1, None, None, None, "Bank", "Lastschrift", t, "1,00", "EUR", "-5,00", "EUR") for n, t in enumerate(texts)],
+        kind,
+    )
+    rules = spark.createDataFrame([(1, "Wind", "sonnenwind")], "rule_id long, project string, alias string")
+    labels = spark.createDataFrame(
+        [(1, n, "Wind") for n in range(0, 150, 3)], "file_id long, line_no int, project string"
+    ).withColumn("labeled_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(folder))
+    got = {r.line_no: r for r in suggestions.suggest_projects(rows, rules, labels).collect()}
+    tables = [f"{folder}/{name}" for name in set(os.listdir(folder)) - before if name.startswith("suggest-")]
+    written = sum(spark.read.parquet(t).count() for t in tables)
+    joined = {r.line_no: r for r in suggestions.suggest_projects(rows, rules, labels, max_sent=20).collect()}
+    # Each record itself, the two features of its own number, and the few that records share.
+    assert written < 3 * len(texts) + 100
+    assert {n for n, r in got.items() if r.suggested_project} == set(range(0, 300, 3))
+    assert len(joined) == len(got) == 300
+    for n, r in got.items():
+        assert joined[n].suggested_project == r.suggested_project and abs(joined[n].score - r.score) < 1e-9
