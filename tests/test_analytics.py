@@ -375,3 +375,26 @@ def test_suggestions_write_counts_and_not_every_feature(spark):
     assert len(joined) == len(got) == 300
     for n, r in got.items():
         assert joined[n].suggested_project == r.suggested_project and abs(joined[n].score - r.score) < 1e-9
+
+
+def test_single_csv_is_sorted_in_many_tasks(spark, workdir, monkeypatch):
+    from kassenbuch.sinks.csv_file import write_single_csv
+
+    df = spark.range(0, 5000, 1, 7).selectExpr("(id * 2477) % 5000 AS k", "concat('text, ', id) AS t")
+    sort, plans = type(df).sortWithinPartitions, []
+
+    def spy(self, *order):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return sort(self, *order)
+
+    monkeypatch.setattr(type(df), "sortWithinPartitions", spy)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        target = write_single_csv(df, os.path.join(workdir, "out.csv"), ["k", "t"], ["k"])
+    finally:
+        spark.conf.unset(coalesce)
+    assert plans and not any("SinglePartition" in p or "RoundRobinPartitioning(1)" in p for p in plans)
+    with open(target) as lines:
+        assert [int(line.split(",")[0]) for line in lines] == list(range(5000))
+    assert [n for n in os.listdir(workdir) if not n.endswith(".crc")] == ["out.csv"]
